@@ -27,15 +27,11 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for tables a job writes, under the shared checkpoint folder.
 
     Jobs that must write tables (streaming sinks, upserts, saved models)
-    and are not given an explicit location use this.  A new folder is
-    taken for every call, so concurrent runs never collide.
+    and are not given an explicit location use this; without a checkpoint
+    folder the session's table warehouse is used.  A new folder is taken
+    for every call, so concurrent runs never collide.
     """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError(
-            "no output location given and spark.checkpoint.dir is unset; "
-            "pass an explicit path on shared storage"
-        )
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/basketry-{name}-{uuid.uuid4().hex[:12]}"
 
 
