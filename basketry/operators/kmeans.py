@@ -134,12 +134,17 @@ def fit_mllib(
     max_iter: int = 300,
     polish_steps: int = 100,
 ) -> KMeansResult:
-    """MLlib k-means, then Lloyd steps until no centre moves."""
+    """MLlib k-means, then Lloyd steps until no centre moves.
+
+    MLlib stops once centres move less than its tolerance; the Lloyd steps
+    then reach the exact fixed point where every centre is the mean of its
+    points and every point is nearest its own centre.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     vec = VectorAssembler(inputCols=cols, outputCol="__features").transform(points.select(*cols))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="__features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="__features").fit(vec)
     centres = [[float(v) for v in c] for c in model.clusterCenters()]
     for _ in range(polish_steps):
         new, _ = lloyd_step(points, cols, centres)

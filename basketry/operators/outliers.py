@@ -67,14 +67,15 @@ def sequential_fences(
     Returns the surviving rows and, per step, its fences and the number of
     rows it removed.
     """
-    steps = []
+    fence_list = []
     current = df
     for col in cols or RFM_COLUMNS:
         fences = iqr_fences(current, col, threshold, epsilon)
-        kept = current.filter(within(fences))
-        removed = current.filter(~within(fences)).count() if fences.lower is not None else 0
-        steps.append((fences, removed))
-        current = kept
+        fence_list.append(fences)
+        current = current.filter(within(fences))
+    # Each step's input size is the next step's RowsIn; one count closes the chain.
+    sizes = [f.rows_in for f in fence_list[1:]] + [current.count()]
+    steps = [(f, f.rows_in - n_out) for f, n_out in zip(fence_list, sizes)]
     return current, steps
 
 

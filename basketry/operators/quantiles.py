@@ -17,6 +17,10 @@ the rank error of the sketch, not by ``n``.  The bracket is verified from
 the exact counts; if it misses the wanted rank it is widened and the pass
 repeated.  The results are exact order statistics, interpolated as NumPy
 does.
+
+Groups known (from pass 1) to hold at most ``GATHER_LIMIT`` values take a
+shortcut: Spark's exact ``percentile`` in one pass, whose buffer is then
+bounded by that limit.
 """
 
 from __future__ import annotations
@@ -29,6 +33,9 @@ from pyspark.sql import functions as F
 # Values strictly inside a bracket that may be gathered for one quantile.
 MAX_BRACKET_VALUES = 200_000
 
+# Largest group whose values may be merged in one aggregation buffer.
+GATHER_LIMIT = 1_000_000
+
 
 def _accuracy(n: int) -> int:
     return int(min(max(10_000, math.ceil(8.0 * n / MAX_BRACKET_VALUES)), 2**31 - 1))
@@ -62,7 +69,16 @@ def exact_quantiles(
     else:
         groups = {(): int(data.count())}
     result = {key: {"n": n, "q": [None] * len(probs)} for key, n in groups.items()}
-    pending = {(key, i) for key, n in groups.items() if n > 0 for i in range(len(probs))}
+    small = [key for key, n in groups.items() if 0 < n <= GATHER_LIMIT]
+    if small:
+        aggs = [
+            F.percentile(F.when(_group_filter(group_cols, key), F.col("__v")), [float(p) for p in probs]).alias(f"s{i}")
+            for i, key in enumerate(small)
+        ]
+        row = data.agg(*aggs).first()
+        for i, key in enumerate(small):
+            result[key]["q"] = [float(v) for v in row[f"s{i}"]]
+    pending = {(key, i) for key, n in groups.items() if n > GATHER_LIMIT for i in range(len(probs))}
     margin_units = 3.0
     while pending:
         keys = sorted({k for k, _ in pending}, key=repr)

@@ -21,7 +21,7 @@ from basketry.operators.power import FeatureModel
 from basketry.operators.rfm import RFM_COLUMNS
 from basketry.plans.common import save
 from basketry.plans.customers import INLIERS_CTE, inlier_table, preprocess
-from basketry.session import materialize
+from basketry.session import materialize, run_concurrently
 
 KEEP = ["CustomerID", *RFM_COLUMNS]
 
@@ -152,13 +152,13 @@ def elbow_curve(customers: DataFrame, preset: str, ks: list[int], seed: int = 97
     features = preprocess(customers, preset)
     cols = list(features.features)
     points = materialize(features.transform(customers, keep=["CustomerID"]))
-    out = []
-    for k in ks:
+
+    def task(k):
         if k == 1:
-            out.append((1, kmeans.total_variance_inertia(points, cols)))
-        else:
-            out.append((k, kmeans.fit_mllib(points, cols, k, seed).inertia(points)))
-    return out
+            return lambda: (1, kmeans.total_variance_inertia(points, cols))
+        return lambda: (k, kmeans.fit_mllib(points, cols, k, seed).inertia(points))
+
+    return run_concurrently([task(k) for k in ks])
 
 
 def elbow_curve_boxcox_cbrt(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,10 +234,9 @@ def silhouette_sweep(spark: SparkSession, data_dir: str, ks: list[int] | None =
     points = materialize(features.transform(kept, keep=KEEP))
     labelled = points
     label_cols = []
-    for k in ks:
-        if k < 2:
-            continue
-        res = kmeans.fit_deterministic(points, cols, k)
+    multi = [k for k in ks if k >= 2]
+    fits = run_concurrently([(lambda k=k: kmeans.fit_deterministic(points, cols, k)) for k in multi])
+    for k, res in zip(multi, fits):
         lab, _ = kmeans.nearest(res.cols, res.centres)
         labelled = labelled.withColumn(f"k{k}", lab)
         label_cols.append(f"k{k}")
@@ -268,8 +267,8 @@ def silhouette_sweep_boxcox_cbrt(spark: SparkSession, data_dir: str, ks: list[in
     cols = list(features.features)
     points = materialize(features.transform(kept, keep=KEEP))
     spaces = None
-    for g, k in enumerate(ks):
-        res = kmeans.fit_deterministic(points, cols, k)
+    fits = run_concurrently([(lambda k=k: kmeans.fit_deterministic(points, cols, k)) for k in ks])
+    for g, (k, res) in enumerate(zip(ks, fits)):
         lab, _ = kmeans.nearest(res.cols, res.centres)
         space = points.select(
             F.lit(g).alias("g"),

@@ -47,3 +47,19 @@ def materialize(df: DataFrame) -> DataFrame:
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
+
+
+def run_concurrently(tasks: list, max_workers: int = 4) -> list:
+    """Run independent zero-argument callables as concurrent Spark jobs.
+
+    Small iterative fits (one per k, say) each leave most of the cluster
+    idle; submitting them from a few driver threads lets the scheduler run
+    their tasks side by side.  Results keep the order of ``tasks``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

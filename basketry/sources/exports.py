@@ -35,33 +35,39 @@ def _blank_to_null(c):
     return F.when(c != "", c)
 
 
-def parse_export_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def parse_export_rows(rows: DataFrame, dedupe: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split export lines into (valid invoice lines, quarantined lines).
 
-    Copies of a (file, line number) are read once.  Line 1 of each file
-    (the header) and empty lines are skipped; one trailing carriage return
-    is stripped.
+    Each (file, line number) is expected once, as the export reader stores
+    it; ``dedupe=True`` first keeps one copy of each (a grouped aggregate,
+    at the cost of a shuffle).  Line 1 of each file (the header) and empty
+    lines are skipped; one trailing carriage return is stripped.
     """
+    if dedupe:
+        rows = rows.groupBy("file_name", "line_no").agg(F.min("line").alias("line"))
     base = (
-        rows.groupBy("file_name", "line_no")
-        .agg(F.min("line").alias("line"))
-        .select(
+        rows.select(
             F.col("file_name").alias("SourceFile"),
             F.col("line_no").cast("bigint").alias("SourceLine"),
             F.regexp_replace(F.col("line"), "\r$", "").alias("text"),
         )
         .filter((F.col("SourceLine") != 1) & (F.col("text") != ""))
     )
-    parsed = base.withColumn("p", F.from_csv(F.col("text"), _CSV_SCHEMA, _CSV_OPTIONS))
+    # Parsing is the costly step.  Emitting the parsed struct from a
+    # one-element generator keeps the optimizer from inlining the parser into
+    # every validation predicate, so each line is parsed exactly once.
+    parsed = base.select(
+        "SourceFile", "SourceLine", "text", F.explode(F.array(F.from_csv(F.col("text"), _CSV_SCHEMA, _CSV_OPTIONS))).alias("p")
+    )
     fields = {name: F.col(f"p.f{i}") for i, name in enumerate(EXPORT_FIELDS)}
     extra = F.col(f"p.f{len(EXPORT_FIELDS)}")
     date_s = fields["InvoiceDate"]
     ts = F.try_make_timestamp_ntz(
-        F.regexp_extract(date_s, DATE_PATTERN, 3).cast("int"),
-        F.regexp_extract(date_s, DATE_PATTERN, 1).cast("int"),
-        F.regexp_extract(date_s, DATE_PATTERN, 2).cast("int"),
-        F.regexp_extract(date_s, DATE_PATTERN, 4).cast("int"),
-        F.regexp_extract(date_s, DATE_PATTERN, 5).cast("int"),
+        F.regexp_extract(date_s, DATE_PATTERN, 3).try_cast("int"),
+        F.regexp_extract(date_s, DATE_PATTERN, 1).try_cast("int"),
+        F.regexp_extract(date_s, DATE_PATTERN, 2).try_cast("int"),
+        F.regexp_extract(date_s, DATE_PATTERN, 4).try_cast("int"),
+        F.regexp_extract(date_s, DATE_PATTERN, 5).try_cast("int"),
         F.lit(0),
     )
 
@@ -73,23 +79,29 @@ def parse_export_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         ~empty(fields["InvoiceNo"]),
         ~empty(fields["StockCode"]),
         ~empty(fields["Country"]),
-        empty(fields["Quantity"]) | fields["Quantity"].rlike(QUANTITY_PATTERN),
+        empty(fields["Quantity"]) | (fields["Quantity"].rlike(QUANTITY_PATTERN) & fields["Quantity"].try_cast("bigint").isNotNull()),
         F.coalesce(date_s.rlike(DATE_PATTERN), F.lit(False)) & ts.isNotNull(),
         empty(fields["UnitPrice"]) | fields["UnitPrice"].rlike(PRICE_PATTERN),
-        empty(fields["CustomerID"]) | fields["CustomerID"].rlike(CUSTOMER_PATTERN),
+        empty(fields["CustomerID"])
+        | (
+            fields["CustomerID"].rlike(CUSTOMER_PATTERN)
+            & F.regexp_replace(fields["CustomerID"], r"\.0$", "").try_cast("bigint").isNotNull()
+        ),
     ]
     valid = F.lit(True)
     for c in checks:
         valid = valid & F.coalesce(c, F.lit(False))
-    flagged = parsed.withColumn("valid", valid).withColumn("ts", ts)
+    flagged = parsed.select(
+        "SourceFile", "SourceLine", "text", "p", F.explode(F.array(F.struct(valid.alias("valid"), ts.alias("ts")))).alias("chk")
+    ).select("SourceFile", "SourceLine", "text", "p", "chk.valid", "chk.ts")
     good = flagged.filter("valid").select(
         fields["InvoiceNo"].alias("InvoiceNo"),
         fields["StockCode"].alias("StockCode"),
         _blank_to_null(fields["Description"]).alias("Description"),
-        _blank_to_null(fields["Quantity"]).cast("bigint").alias("Quantity"),
+        _blank_to_null(fields["Quantity"]).try_cast("bigint").alias("Quantity"),
         F.col("ts").alias("InvoiceDate"),
-        _blank_to_null(fields["UnitPrice"]).cast("double").alias("UnitPrice"),
-        F.regexp_replace(_blank_to_null(fields["CustomerID"]), r"\.0$", "").cast("bigint").alias("CustomerID"),
+        _blank_to_null(fields["UnitPrice"]).try_cast("double").alias("UnitPrice"),
+        F.regexp_replace(_blank_to_null(fields["CustomerID"]), r"\.0$", "").try_cast("bigint").alias("CustomerID"),
         fields["Country"].alias("Country"),
         "SourceFile",
         "SourceLine",

@@ -30,6 +30,21 @@ def test_exact_quantiles_match_numpy(spark):
     assert got == pytest.approx(np.quantile(vals, probs).tolist(), rel=1e-12)
 
 
+def test_bracketed_quantiles_match_numpy(spark, monkeypatch):
+    import basketry.operators.quantiles as qmod
+
+    monkeypatch.setattr(qmod, "GATHER_LIMIT", 0)
+    monkeypatch.setattr(qmod, "MAX_BRACKET_VALUES", 50)
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.normal(0, 1, 4000), np.full(1500, 0.25)])
+    rows = [("x", float(v)) for v in vals] + [("y", float(v)) for v in range(7)]
+    df = spark.createDataFrame(rows, "g STRING, Value DOUBLE")
+    probs = [0.25, 0.5, 0.75]
+    q = qmod.exact_quantiles(df, "Value", probs, ["g"])
+    assert q[("x",)]["q"] == pytest.approx(np.quantile(vals, probs).tolist(), rel=1e-12)
+    assert q[("y",)]["q"] == pytest.approx(np.quantile(np.arange(7.0), probs).tolist())
+
+
 def test_grouped_exact_quantiles_with_ties(spark):
     rows = [("a", float(v)) for v in [1, 1, 1, 1, 2, 9]] + [("b", 3.0)]
     df = spark.createDataFrame(rows, "g STRING, Value DOUBLE")
