@@ -54,8 +54,8 @@ def box_stats(df: DataFrame, group_cols: list[str]) -> DataFrame:
         df.join(F.broadcast(params), group_cols)
         .groupBy(*group_cols, "N", "Q1", "Median", "Q3")
         .agg(
-            F.min(F.when(inside, v)).alias("LowerWhisker"),
-            F.max(F.when(inside, v)).alias("UpperWhisker"),
+            F.min(F.when(v >= F.col("lo_f"), v)).alias("LowerWhisker"),
+            F.max(F.when(v <= F.col("hi_f"), v)).alias("UpperWhisker"),
             F.count_if(~inside).cast("bigint").alias("Outliers"),
         )
     )

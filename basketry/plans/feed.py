@@ -160,3 +160,106 @@ def customer_rfm_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     msgs = feed_ops.messages(feed(spark, data_dir)).select(*LINE_COLUMNS)
     lines = ledger(spark, data_dir).select(*LINE_COLUMNS).unionByName(exports).unionByName(msgs)
     return rfm(clean_transactions(lines))
+
+
+# One row per feed message (its earliest copy), NaN prices as NULL, in SQL.
+FEED_MESSAGES_CTE = """
+feed_copies AS (
+  SELECT EventId, ArrivedAt, InvoiceNo, StockCode, Description, Quantity, InvoiceDate,
+         CASE WHEN isnan(UnitPrice) THEN NULL ELSE UnitPrice END AS UnitPrice, CustomerID, Country,
+         row_number() OVER (PARTITION BY EventId ORDER BY ArrivedAt) AS copy_no
+  FROM line_feed
+),
+feed_messages AS (
+  SELECT EventId, ArrivedAt, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country
+  FROM feed_copies WHERE copy_no = 1
+),
+merged_lines AS (
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate,
+         CASE WHEN isnan(UnitPrice) THEN NULL ELSE UnitPrice END AS UnitPrice, CustomerID, Country,
+         CAST(NULL AS BIGINT) AS EventId
+  FROM invoice_lines
+  UNION ALL
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, EventId
+  FROM feed_messages
+)
+"""
+
+MERGE_LINE_FEED_SQL = "WITH " + FEED_MESSAGES_CTE + "SELECT * FROM merged_lines"
+
+# The cleaning rules applied to a table named by the placeholder {src}.
+_CLEAN_TEMPLATE = """
+{p}prepared AS (
+  SELECT * REPLACE (coalesce(Description, '') AS Description) FROM {src} WHERE CustomerID IS NOT NULL
+),
+{p}keys AS (
+  SELECT DISTINCT CustomerID, StockCode, -Quantity AS Quantity FROM {p}prepared WHERE Quantity < 0
+),
+{p}cleaned AS (
+  SELECT t.* FROM {p}prepared t
+  WHERE NOT coalesce(t.Quantity < 0, false)
+    AND NOT EXISTS (SELECT 1 FROM {p}keys k WHERE k.CustomerID = t.CustomerID AND k.StockCode = t.StockCode
+                    AND k.Quantity = t.Quantity)
+    AND (t.UnitPrice IS NULL OR t.UnitPrice <> 0)
+)
+"""
+
+_RFM_TEMPLATE = """
+SELECT CustomerID,
+       CAST(date_diff('day', max(CAST(InvoiceDate AS DATE)),
+                      (SELECT max(CAST(InvoiceDate AS DATE)) + 1 FROM {src})) AS INTEGER) AS Recency,
+       CAST({freq} AS BIGINT) AS Frequency,
+       CAST(coalesce(sum(CAST(Quantity AS DOUBLE) * UnitPrice), 0) AS DOUBLE) AS MonetaryValue
+FROM {src} GROUP BY CustomerID
+"""
+
+REFRESH_RFM_AFTER_FEED_SQL = (
+    "WITH "
+    + FEED_MESSAGES_CTE
+    + ","
+    + _CLEAN_TEMPLATE.format(p="m_", src="merged_lines")
+    + _RFM_TEMPLATE.format(src="m_cleaned", freq="count(InvoiceNo)")
+)
+
+STREAM_CLEAN_LINE_FEED_SQL = (
+    "WITH "
+    + FEED_MESSAGES_CTE
+    + ", msg AS (SELECT * EXCLUDE (ArrivedAt) FROM feed_messages),"
+    + _CLEAN_TEMPLATE.format(p="f_", src="msg")
+    + "SELECT * FROM f_cleaned"
+)
+
+STREAM_REVENUE_BY_COUNTRY_SQL = (
+    "WITH "
+    + FEED_MESSAGES_CTE
+    + ", msg AS (SELECT * EXCLUDE (ArrivedAt) FROM feed_messages),"
+    + _CLEAN_TEMPLATE.format(p="f_", src="msg")
+    + """
+SELECT Country, CAST(coalesce(sum(CAST(Quantity AS DOUBLE) * UnitPrice), 0) AS DOUBLE) AS Revenue,
+       CAST(count(*) AS BIGINT) AS Lines
+FROM f_cleaned GROUP BY Country
+"""
+)
+
+STREAM_CUSTOMER_RFM_SQL = (
+    "WITH "
+    + FEED_MESSAGES_CTE
+    + ", msg AS (SELECT * EXCLUDE (ArrivedAt) FROM feed_messages),"
+    + _CLEAN_TEMPLATE.format(p="f_", src="msg")
+    + _RFM_TEMPLATE.format(src="f_cleaned", freq="count(*)")
+)
+
+STREAM_HOURLY_REVENUE_SQL = "WITH " + FEED_MESSAGES_CTE + """,
+per_arrival AS (SELECT ArrivedAt, max(InvoiceDate) AS m FROM line_feed GROUP BY ArrivedAt),
+prior AS (
+  SELECT ArrivedAt, max(m) OVER (ORDER BY ArrivedAt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM per_arrival
+),
+on_time AS (
+  SELECT f.* FROM feed_messages f JOIN prior p USING (ArrivedAt)
+  WHERE p.prior_max IS NULL OR f.InvoiceDate >= p.prior_max - INTERVAL 2 HOUR
+)
+SELECT date_trunc('hour', InvoiceDate) AS WindowStart, date_trunc('hour', InvoiceDate) + INTERVAL 1 HOUR AS WindowEnd,
+       CAST(count(*) AS BIGINT) AS Lines, CAST(coalesce(sum(CAST(Quantity AS DOUBLE) * UnitPrice), 0) AS DOUBLE) AS Revenue
+FROM on_time GROUP BY 1, 2
+"""

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import customers, ledger, segmentation, segments
+from basketry.plans import customers, distributions, feed, ledger, segmentation, segments
 from compare import assert_same, duckdb_rows
 
-MODULES = [ledger, customers, segmentation, segments]
+MODULES = [ledger, customers, segmentation, segments, feed, distributions]
 CASES = [
     (mod, name[: -len("_SQL")].lower())
     for mod in MODULES
@@ -34,4 +34,4 @@ def test_job_matches_sql_odd_rows(spark, odd_dir, mod, job):
 
 
 def test_every_sql_has_a_job():
-    assert len(CASES) >= 39
+    assert len(CASES) >= 50
