@@ -135,7 +135,8 @@ def histogram(df: DataFrame, group_cols: list[str], bins: int = 50) -> DataFrame
 
 
 def auto_bins(n: int, lo: float, hi: float, iqr: float) -> int:
-    """Bin count from the Freedman-Diaconis and Sturges widths (see module docs)."""
+    """Bin count of NumPy's "auto" rule: the Freedman-Diaconis width, at least
+    range/(2 sqrt n), capped by the Sturges width."""
     rng = hi - lo
     if rng == 0 or n == 0:
         return 1

@@ -263,3 +263,20 @@ SELECT date_trunc('hour', InvoiceDate) AS WindowStart, date_trunc('hour', Invoic
        CAST(count(*) AS BIGINT) AS Lines, CAST(coalesce(sum(CAST(Quantity AS DOUBLE) * UnitPrice), 0) AS DOUBLE) AS Revenue
 FROM on_time GROUP BY 1, 2
 """
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per (cluster on the ledger, cluster after the feed refresh).
+
+    Both segmentations are the reproducible one; a NULL cluster means the
+    customer was not segmented on that side (an outlier, or an account that
+    appears only in the feed).  Shows how segments move as new sales arrive.
+    """
+    from basketry.plans.segmentation import deterministic_segments
+
+    _, _, before = deterministic_segments(spark, data_dir)
+    after = resegment_after_feed(spark, data_dir)
+    joined = before.select("CustomerID", F.col("Cluster").alias("OldCluster")).join(
+        after.select("CustomerID", F.col("Cluster").alias("NewCluster")), "CustomerID", "full"
+    )
+    return joined.groupBy("OldCluster", "NewCluster").agg(F.count(F.lit(1)).cast("bigint").alias("Customers"))

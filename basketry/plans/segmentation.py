@@ -14,9 +14,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from basketry.operators import kmeans, silhouette
+from basketry.operators.ranking import rank_within
 from basketry.operators.power import FeatureModel
 from basketry.operators.rfm import RFM_COLUMNS
 from basketry.plans.common import save
@@ -196,20 +196,16 @@ def silhouette_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouettes ranked within each cluster, with cluster size and overall mean.
 
-    The per-cluster rank is a window over one cluster's customers; cluster
-    size and the overall mean are small aggregates joined back by key.
+    Ranks come from a range-partitioned sort (no task holds a whole
+    cluster); cluster sizes and the overall mean are small aggregates.
     """
     samples = materialize(silhouette_samples(spark, data_dir))
-    w = Window.partitionBy("Cluster").orderBy(F.col("Silhouette").asc(), F.col("CustomerID").asc())
+    ranked = rank_within(samples, "Cluster", [F.col("Silhouette").asc(), F.col("CustomerID").asc()], "RankInCluster")
     sizes = samples.groupBy("Cluster").agg(F.count(F.lit(1)).cast("bigint").alias("ClusterSize"))
     overall = samples.agg(F.avg("Silhouette")).first()[0]
-    return (
-        samples.withColumn("RankInCluster", F.row_number().over(w).cast("int"))
-        .join(F.broadcast(sizes), "Cluster")
-        .select(
-            "CustomerID", "Cluster", "Silhouette", "RankInCluster", "ClusterSize",
-            F.lit(overall).cast("double").alias("OverallMean"),
-        )
+    return ranked.join(F.broadcast(sizes), "Cluster").select(
+        "CustomerID", "Cluster", "Silhouette", "RankInCluster", "ClusterSize",
+        F.lit(overall).cast("double").alias("OverallMean"),
     )
 
 

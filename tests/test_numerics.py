@@ -242,3 +242,18 @@ def test_deterministic_kmeans_is_reproducible(spark):
     r1 = kmeans.fit_deterministic(df, ["a", "b"], 3)
     r2 = kmeans.fit_deterministic(df.repartition(7), ["a", "b"], 3)
     assert r1.centres == r2.centres
+
+
+def test_rank_within_matches_window(spark):
+    from pyspark.sql.window import Window
+
+    from basketry.operators.ranking import rank_within
+
+    rng = np.random.default_rng(9)
+    rows = [(i, int(rng.integers(0, 3)), float(rng.integers(0, 20))) for i in range(500)]
+    df = spark.createDataFrame(rows, "id BIGINT, g INT, v DOUBLE")
+    order = [F.col("v").asc(), F.col("id").asc()]
+    got = {r.id: r.Rank for r in rank_within(df, "g", order, partitions=7).collect()}
+    w = Window.partitionBy("g").orderBy(*order)
+    expect = {r.id: r.r for r in df.withColumn("r", F.row_number().over(w)).collect()}
+    assert got == expect
