@@ -1,6 +1,6 @@
 """Run one named job from the command line and write its result as Parquet.
 
-    spark-submit --py-files basketry.zip -m basketry customer_rfm /data/retail /data/out/rfm
+    spark-submit --py-files basketry.zip basketry/__main__.py customer_rfm /data/retail /data/out/rfm
     python -m basketry revenue_by_country /data/retail /tmp/revenue
 
 The job is looked up by name in the ``basketry.plans`` modules.
