@@ -284,3 +284,27 @@ def standardize(df: DataFrame, cols: list[str], key: str = "CustomerID") -> Data
     """Z-score each column with its mean and population deviation."""
     model = fit_feature_model(df, {c: (c, ["zscore"]) for c in cols}, key=key)
     return model.transform(df)
+
+
+def select_features(customers: DataFrame, cols: list[str], key: str = "CustomerID") -> DataFrame:
+    """The key and the clustering features, as doubles."""
+    return customers.select(key, *[F.col(c).cast("double").alias(c) for c in cols])
+
+
+def transform_columns(
+    df: DataFrame,
+    spec: dict[str, list[str]],
+    remainder: str = "passthrough",
+    key: str = "CustomerID",
+    lambda_mode: str = "search",
+) -> tuple[FeatureModel, DataFrame]:
+    """Fit and apply a different chain of steps to each column.
+
+    ``spec`` maps a column to its step kinds (for example
+    ``{"Frequency": ["box-cox", "zscore"], "Recency": ["cbrt"]}``); the
+    result keeps the column names.  Other columns pass through
+    (``remainder="passthrough"``) or are dropped (``"drop"``).
+    """
+    model = fit_feature_model(df, {c: (c, steps) for c, steps in spec.items()}, lambda_mode, key)
+    others = [c for c in df.columns if c not in spec and c != key] if remainder == "passthrough" else []
+    return model, model.transform(df, keep=[key, *others])

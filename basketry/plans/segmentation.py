@@ -378,3 +378,24 @@ SEGMENT_CUSTOMERS_DETERMINISTIC_SQL = "WITH " + DETERMINISTIC_SEGMENTS_CTE + "SE
 SEGMENT_POINTS_SQL = (
     "WITH " + DETERMINISTIC_SEGMENTS_CTE + "SELECT CustomerID, Recency, Frequency, MonetaryValue, Cluster FROM segments"
 )
+
+
+def segment_customers(
+    lines: DataFrame, preset: str = "yeo_johnson", k: int = 2, seed: int = 97, mode: str = "mllib"
+) -> tuple[SegmentationModel, DataFrame]:
+    """End to end from raw invoice lines: clean, score RFM, drop outliers,
+    fit the preset's features and k-means, and label every inlier customer.
+
+    ``mode`` is ``mllib`` or ``deterministic`` (which also uses the fixed
+    lambda grid).  Returns the fitted model and the segment table
+    (RFM values, Cluster, Distance2).
+    """
+    from basketry.operators import outliers
+    from basketry.operators.cleaning import clean_transactions
+    from basketry.operators.rfm import rfm
+
+    kept, _ = outliers.sequential_fences(rfm(clean_transactions(lines)))
+    kept = materialize(kept)
+    lambda_mode = "grid" if mode == "deterministic" else "search"
+    model, points = fit_segmentation(kept, preset, k, mode=mode, lambda_mode=lambda_mode, seed=seed)
+    return model, model.clusters.assign(points, "Cluster", "Distance2").select(*KEEP, "Cluster", "Distance2")

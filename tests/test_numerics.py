@@ -257,3 +257,49 @@ def test_rank_within_matches_window(spark):
     w = Window.partitionBy("g").orderBy(*order)
     expect = {r.id: r.r for r in df.withColumn("r", F.row_number().over(w)).collect()}
     assert got == expect
+
+
+def test_end_to_end_segmentation_matches_job(spark, sf_small):
+    from basketry.plans.common import ledger
+    from basketry.plans.segmentation import segment_customers, segment_customers_deterministic
+
+    _, segs = segment_customers(ledger(spark, sf_small), mode="deterministic")
+    job = segment_customers_deterministic(spark, sf_small)
+    a = sorted((r.CustomerID, r.Cluster) for r in segs.collect())
+    b = sorted((r.CustomerID, r.Cluster) for r in job.collect())
+    assert a == b
+
+
+def test_segmentation_model_round_trip(spark, sf_small):
+    import os
+    import tempfile
+
+    from basketry.plans.customers import inlier_table
+    from basketry.plans.segmentation import SegmentationModel, deterministic_segmentation
+
+    kept, _ = inlier_table(spark, sf_small)
+    model, _ = deterministic_segmentation(kept)
+    path = os.path.join(tempfile.mkdtemp(prefix="model-"), "m")
+    model.save(spark, path)
+    loaded = SegmentationModel.load(spark, path)
+    a = sorted(map(tuple, model.score(kept).collect()))
+    b = sorted(map(tuple, loaded.score(kept).collect()))
+    assert a == b
+
+
+def test_mllib_segments_satisfy_kmeans_laws(spark, sf_small):
+    from basketry.plans.customers import inlier_table
+    from basketry.plans.segmentation import fit_segmentation
+
+    kept, _ = inlier_table(spark, sf_small)
+    model, points = fit_segmentation(kept, "boxcox_cbrt")
+    cols = model.clusters.cols
+    pdf = model.clusters.assign(points, "Cluster").toPandas()
+    x = pdf[cols].to_numpy()
+    centres = np.array(model.clusters.centres)
+    d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(-1)
+    assert (d.argmin(1) == pdf["Cluster"].to_numpy()).all()
+    for k in range(len(centres)):
+        assert x[pdf["Cluster"].to_numpy() == k].mean(0) == pytest.approx(centres[k], abs=1e-6)
+    means = pdf.groupby("Cluster")["MonetaryValue"].mean().to_numpy()
+    assert (np.diff(means) > 0).all()
