@@ -93,3 +93,49 @@ def run_feed_ingest(
 def read_messages(spark: SparkSession, messages_path: str) -> DataFrame:
     """The message table: EventId, ArrivedAt and the eight line columns."""
     return spark.read.parquet(messages_path)
+
+
+def start_hourly_revenue_stream(
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint_path: str,
+    lateness: str = "2 hours",
+    available_now: bool = False,
+):
+    """Continuously maintained hourly revenue windows over the feed.
+
+    A production variant of the hourly report for an always-running stream:
+    the event-time watermark trails the largest InvoiceDate seen by
+    ``lateness``; redelivered messages within that horizon are dropped by
+    EventId, lines older than the watermark are left out, and each window
+    is appended to ``out_path`` once the watermark passes its end.  Unlike
+    the batch report, lateness is judged per micro-batch.  Returns the
+    running ``StreamingQuery``.
+    """
+    from basketry.functions.calendar import line_total
+
+    # Watermarks need a zoned timestamp: the wall-clock InvoiceDate is read in
+    # the session time zone and the window bounds are turned back afterwards.
+    stream = (
+        feed_stream(spark, source)
+        .withColumn("__t", F.col("InvoiceDate").cast("timestamp"))
+        .withWatermark("__t", lateness)
+        .dropDuplicatesWithinWatermark(["EventId"])
+    )
+    windows = (
+        stream.withColumn("__v", line_total())
+        .groupBy(F.window("__t", "1 hour").alias("w"))
+        .agg(F.count(F.lit(1)).alias("Lines"), F.coalesce(F.sum("__v"), F.lit(0.0)).alias("Revenue"))
+        .select(
+            F.col("w.start").cast("timestamp_ntz").alias("WindowStart"),
+            F.col("w.end").cast("timestamp_ntz").alias("WindowEnd"),
+            "Lines",
+            "Revenue",
+        )
+    )
+    writer = windows.writeStream.outputMode("append").format("parquet").option("path", out_path).option(
+        "checkpointLocation", checkpoint_path
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -121,3 +121,15 @@ def test_export_ingest_rerun_adds_nothing(spark):
     ingest_exports(df, lines, quarantine)
     assert spark.read.parquet(lines).count() == 3
     assert spark.read.parquet(quarantine).count() == 6
+
+
+def test_watermarked_hourly_stream_runs(spark):
+    from basketry.streaming.feed_stream import start_hourly_revenue_stream
+
+    root = tempfile.mkdtemp(prefix="hourly-")
+    src = os.path.join(root, "in")
+    spark.createDataFrame(feed_rows(), FEED_SCHEMA).coalesce(1).write.parquet(src)
+    q = start_hourly_revenue_stream(spark, src, os.path.join(root, "out"), os.path.join(root, "ckpt"), available_now=True)
+    q.awaitTermination()
+    out = spark.read.parquet(os.path.join(root, "out"))
+    assert set(out.columns) == {"WindowStart", "WindowEnd", "Lines", "Revenue"}
