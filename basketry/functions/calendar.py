@@ -49,3 +49,13 @@ def calendar_columns(ts: str = "InvoiceDate") -> dict[str, Column]:
 def line_total(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:
     """Quantity times unit price as a double; NULL when either is NULL."""
     return F.col(quantity).cast("double") * F.col(price).cast("double")
+
+
+def add_calendar_features(df, ts: str = "InvoiceDate"):
+    """``df`` with the ten calendar features of ``ts`` added in one projection."""
+    return df.withColumns(calendar_columns(ts))
+
+
+def add_line_total(df, name: str = "TotalValue"):
+    """``df`` with the line total (Quantity x UnitPrice) added."""
+    return df.withColumn(name, line_total())

@@ -237,3 +237,31 @@ def normal_fit(df: DataFrame, group_cols: list[str], max_bins: int = 50) -> Data
         "Mean",
         "StdDev",
     )
+
+
+def compare_transforms(df: DataFrame, cols: list[str], key: str = "CustomerID") -> DataFrame:
+    """Normal fits of each column under Box-Cox (z-scored), log, sqrt and cube root.
+
+    Values a transform leaves NULL are skipped; Box-Cox is left out for a
+    column holding a value <= 0.
+    """
+    from basketry.functions.transforms import TRANSFORMS
+    from basketry.operators.power import BOX_COX, fit_feature_model
+
+    mins = df.agg(*[F.min(c).alias(c) for c in cols]).first()
+    positive = [c for c in cols if mins[c] is not None and mins[c] > 0]
+    parts = []
+    if positive:
+        model = fit_feature_model(df, {c: (c, [BOX_COX, "zscore"]) for c in positive}, key=key)
+        t = model.transform(df)
+        parts.append(t.select(F.lit("boxcox").alias("Transform"), *[F.col(c) for c in positive]).unpivot(["Transform"], positive, "Feature", "Value"))
+    for kind in ("log", "sqrt", "cbrt"):
+        fn = TRANSFORMS[kind]
+        t = df.select(F.lit(kind).alias("Transform"), *[fn(F.col(c)).alias(c) for c in cols])
+        parts.append(t.unpivot(["Transform"], cols, "Feature", "Value"))
+    values = parts[0]
+    for p in parts[1:]:
+        values = values.unionByName(p)
+    from basketry.session import materialize
+
+    return normal_fit(materialize(values.filter(F.col("Value").isNotNull())), ["Transform", "Feature"])

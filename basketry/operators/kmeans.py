@@ -203,3 +203,18 @@ def cluster_summary(spark: SparkSession, result: KMeansResult, points: DataFrame
         out.append((i, *[float(v) for v in c], n, inertia))
     schema = "Cluster INT, " + ", ".join(f"{n} DOUBLE" for n in names) + ", Size BIGINT, Inertia DOUBLE"
     return spark.createDataFrame(out, schema)
+
+
+def kmeans_fit(features: DataFrame, cols: list[str], k: int = 2, seed: int = 97, mode: str = "mllib") -> KMeansResult:
+    """Fit Euclidean k-means on ``cols`` (``mllib`` or ``deterministic`` mode)."""
+    return fit(features, cols, k, mode=mode, seed=seed)
+
+
+def assign_clusters(model: KMeansResult, customers: DataFrame, label: str = "Cluster") -> DataFrame:
+    """Label each row with its nearest centre (ties to the lower index)."""
+    return model.assign(customers, label)
+
+
+def centroid_distances(model: KMeansResult, customers: DataFrame, name: str = "Distances") -> DataFrame:
+    """Add the array of Euclidean distances to every centre."""
+    return customers.withColumn(name, distances(model.cols, model.centres))

@@ -308,3 +308,39 @@ def transform_columns(
     model = fit_feature_model(df, {c: (c, steps) for c, steps in spec.items()}, lambda_mode, key)
     others = [c for c in df.columns if c not in spec and c != key] if remainder == "passthrough" else []
     return model, model.transform(df, keep=[key, *others])
+
+
+def _apply_each(df: DataFrame, cols: list[str], fn) -> DataFrame:
+    return df.withColumns({c: fn(F.col(c)) for c in cols})
+
+
+def log_transform(df: DataFrame, cols: list[str], inverse: bool = False) -> DataFrame:
+    """Natural log of ``cols`` (NULL for values <= 0); ``inverse`` applies exp."""
+    return _apply_each(df, cols, lambda c: TRANSFORMS["log"](c, inverse))
+
+
+def sqrt_transform(df: DataFrame, cols: list[str], inverse: bool = False) -> DataFrame:
+    """Square root of ``cols`` (NULL for negatives); ``inverse`` squares."""
+    return _apply_each(df, cols, lambda c: TRANSFORMS["sqrt"](c, inverse))
+
+
+def cbrt_transform(df: DataFrame, cols: list[str], inverse: bool = False) -> DataFrame:
+    """Real cube root of ``cols``; ``inverse`` cubes."""
+    return _apply_each(df, cols, lambda c: TRANSFORMS["cbrt"](c, inverse))
+
+
+def box_cox(df: DataFrame, cols: list[str], standardize: bool = True, key: str = "CustomerID") -> tuple[FeatureModel, DataFrame]:
+    """Box-Cox with a fitted lambda per column, z-scored unless ``standardize`` is off.
+
+    Raises ``ValueError`` for a column holding a value <= 0.
+    """
+    steps = [BOX_COX, "zscore"] if standardize else [BOX_COX]
+    model = fit_feature_model(df, {c: (c, steps) for c in cols}, key=key)
+    return model, model.transform(df, keep=[c for c in df.columns if c not in cols])
+
+
+def yeo_johnson(df: DataFrame, cols: list[str], standardize: bool = True, key: str = "CustomerID") -> tuple[FeatureModel, DataFrame]:
+    """Yeo-Johnson with a fitted lambda per column, z-scored unless ``standardize`` is off."""
+    steps = [YEO_JOHNSON, "zscore"] if standardize else [YEO_JOHNSON]
+    model = fit_feature_model(df, {c: (c, steps) for c in cols}, key=key)
+    return model, model.transform(df, keep=[c for c in df.columns if c not in cols])

@@ -99,8 +99,8 @@ def segment_means(segments: DataFrame) -> DataFrame:
 def segment_profile(segments: DataFrame) -> DataFrame:
     """Customers, and mean, Q1 and Q3 of each metric, per cluster.
 
-    Quartiles are exact order statistics found with bounded brackets, so
-    no task gathers a whole cluster.
+    Quartiles are exact order statistics (see ``exact_quantiles``); no
+    task gathers more than a bounded number of a cluster's values.
     """
     long = segments.select(
         "Cluster", *[F.col(c).cast("double").alias(c) for c in RFM_COLUMNS]
@@ -136,3 +136,28 @@ def top_per_segment(segments: DataFrame, n: int = 3, by: str = "MonetaryValue",
         .filter(F.col("Rank") <= n)
         .select("Cluster", "Rank", key, *RFM_COLUMNS)
     )
+
+
+def segment_counts_by_country(segmented: DataFrame) -> DataFrame:
+    """Lines per (Country, Cluster), skipping lines without a cluster."""
+    return lines_by(segmented, F.col("Country"), "Country")
+
+
+def segment_counts_by_hour(segmented: DataFrame) -> DataFrame:
+    """Lines per (InvoiceHour, Cluster) for hours with lines."""
+    return lines_by(segmented, F.hour("InvoiceDate"), "InvoiceHour")
+
+
+def segment_counts_by_month(segmented: DataFrame, segments: DataFrame) -> DataFrame:
+    """Lines per calendar month and cluster, all twelve months."""
+    return lines_by_month(segmented, segments)
+
+
+def segment_counts_by_weekday(segmented: DataFrame, segments: DataFrame) -> DataFrame:
+    """Lines per weekday and cluster, all seven days, Monday first."""
+    return lines_by_weekday(segmented, segments)
+
+
+def segment_points(segments: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Untransformed coordinates with labels, for scatter plots."""
+    return segments.select("CustomerID", *(cols or RFM_COLUMNS), "Cluster")

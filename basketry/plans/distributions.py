@@ -9,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.transforms import TRANSFORMS
 from basketry.operators import distributions as dist
 from basketry.operators import outliers
-from basketry.operators.power import BOX_COX, fit_feature_model
 from basketry.operators.rfm import RFM_COLUMNS
 from basketry.plans.customers import INLIERS_CTE, inlier_table, long_features
 from basketry.session import materialize
@@ -61,21 +59,7 @@ def rfm_normal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def transform_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal fits of each inlier metric under Box-Cox, log, sqrt and cube root."""
     kept, _ = inlier_table(spark, data_dir)
-    mins = kept.agg(*[F.min(c).alias(c) for c in RFM_COLUMNS]).first()
-    positive = [c for c in RFM_COLUMNS if mins[c] is not None and mins[c] > 0]
-    parts = []
-    if positive:
-        model = fit_feature_model(kept, {c: (c, [BOX_COX, "zscore"]) for c in positive})
-        parts.append(long_features(model.transform(kept), positive).select(F.lit("boxcox").alias("Transform"), "Feature", "Value"))
-    for kind in ("log", "sqrt", "cbrt"):
-        fn = TRANSFORMS[kind]
-        t = kept.select("CustomerID", *[fn(F.col(c)).alias(c) for c in RFM_COLUMNS])
-        parts.append(long_features(t).select(F.lit(kind).alias("Transform"), "Feature", "Value"))
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
-    values = materialize(values.filter(F.col("Value").isNotNull()))
-    return dist.normal_fit(values, ["Transform", "Feature"])
+    return dist.compare_transforms(kept, RFM_COLUMNS)
 
 
 # Customer metrics of both stages as (Stage, Feature, v), in SQL.

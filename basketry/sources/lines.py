@@ -93,3 +93,8 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a named Parquet table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def load_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Load the eight-column invoice-line table (Parquet or CSV)."""
+    return read_lines(spark, path, fmt)
