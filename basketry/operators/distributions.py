@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.quantiles import exact_quantiles
+from basketry.session import spread
 
 
 def _params_frame(spark: SparkSession, group_cols: list[str], rows: list[tuple], extra: str) -> DataFrame:
@@ -178,7 +179,7 @@ def kde(df: DataFrame, group_cols: list[str], points: int = 200) -> DataFrame:
         rows.append((*key, float(r["lo"]), float(step), h if h else None, int(n)))
     params = _params_frame(spark, group_cols, rows, "lo DOUBLE, step DOUBLE, h DOUBLE, n BIGINT")
     grid_x = F.col("lo") + F.col("Point") * F.col("step")
-    expanded = df.join(F.broadcast(params), group_cols).select(
+    expanded = spread(df).join(F.broadcast(params), group_cols).select(
         *group_cols, "Value", "lo", "step", "h", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("Point")
     )
     z = (grid_x - F.col("Value")) / F.col("h")

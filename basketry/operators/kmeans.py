@@ -29,7 +29,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.session import materialize
 
 
 def squared_distance(cols: list[str], centre: list[float]) -> Column:

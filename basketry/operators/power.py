@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.transforms import TRANSFORMS, boxcox_expr, yeojohnson_expr, zscore_expr
+from basketry.session import spread
 
 BOX_COX = "box-cox"
 YEO_JOHNSON = "yeo-johnson"
@@ -81,7 +82,7 @@ def _score(df: DataFrame, method: str, grids: dict[str, list[float]], stats: dic
     sends only one small buffer per candidate to the final merge.
     """
     cols = list(grids)
-    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "__f", "__x")
+    long = spread(df.select(*[F.col(c).cast("double").alias(c) for c in cols])).unpivot([], cols, "__f", "__x")
     grid_of = None
     for c in cols:
         arr = F.array(*[F.lit(float(v)) for v in grids[c]])
