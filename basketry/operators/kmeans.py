@@ -40,15 +40,18 @@ def squared_distance(cols: list[str], centre: list[float]) -> Column:
 
 
 def nearest(cols: list[str], centres: list[list[float]]) -> tuple[Column, Column]:
-    """(label, squared distance) of the nearest centre, ties to the lower index."""
+    """(label, squared distance) of the nearest centre, ties to the lower index.
+
+    The squared distances form one array; the label is the first position
+    of its minimum.  This keeps the expression linear in k (a chain of
+    comparisons against the minimum grows with k squared).
+    """
     d2 = [squared_distance(cols, c) for c in centres]
     if len(d2) == 1:
         return F.lit(0), d2[0]
-    best = F.least(*d2)
-    label = None
-    for i, d in enumerate(d2):
-        label = F.when(d == best, F.lit(i)) if label is None else label.when(d == best, F.lit(i))
-    return label, best
+    arr = F.array(*d2)
+    best = F.array_min(arr)
+    return (F.array_position(arr, best) - 1).cast("int"), best
 
 
 def distances(cols: list[str], centres: list[list[float]]) -> Column:
