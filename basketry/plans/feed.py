@@ -77,16 +77,21 @@ def resegment_after_feed(
     return save(result, out)
 
 
-def _ingest(spark: SparkSession, data_dir: str) -> str:
-    base = work_dir(spark, "feed")
+def _ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> str:
+    base = state_dir or work_dir(spark, "feed")
     messages_path = f"{base}/messages"
     run_feed_ingest(spark, table_path(data_dir, "line_feed"), messages_path, f"{base}/checkpoint")
     return messages_path
 
 
-def streamed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into a fresh message table and return that table."""
-    return read_messages(spark, _ingest(spark, data_dir))
+def streamed_messages(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream the feed into the message table and return that table.
+
+    ``state_dir`` holds the message table and the stream checkpoint; a later
+    run with the same folder resumes where the previous one stopped and
+    only adds messages that arrived since.  Without it a fresh folder is used.
+    """
+    return read_messages(spark, _ingest(spark, data_dir, state_dir))
 
 
 def cleaned_feed(messages: DataFrame) -> DataFrame:
@@ -94,31 +99,35 @@ def cleaned_feed(messages: DataFrame) -> DataFrame:
     return clean_transactions(messages.select("EventId", *LINE_COLUMNS))
 
 
-def stream_clean_line_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_clean_line_feed(
+    spark: SparkSession, data_dir: str, out: str | None = None, state_dir: str | None = None
+) -> DataFrame:
     """Cleaned feed messages: one row per surviving EventId."""
-    return save(cleaned_feed(streamed_messages(spark, data_dir)), out)
+    return save(cleaned_feed(streamed_messages(spark, data_dir, state_dir)), out)
 
 
-def stream_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_revenue_by_country(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Revenue and lines per country over the cleaned streamed feed."""
-    cleaned = cleaned_feed(streamed_messages(spark, data_dir))
+    cleaned = cleaned_feed(streamed_messages(spark, data_dir, state_dir))
     lines = cleaned.groupBy("Country").agg(F.count(F.lit(1)).cast("bigint").alias("Lines"))
     return revenue_by_country(cleaned).join(lines, "Country").select("Country", "Revenue", "Lines")
 
 
-def stream_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_rfm(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Customer RFM over the cleaned streamed feed alone."""
-    return rfm(cleaned_feed(streamed_messages(spark, data_dir)), frequency_col=None)
+    return rfm(cleaned_feed(streamed_messages(spark, data_dir, state_dir)), frequency_col=None)
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str, allowed_hours: int = 2) -> DataFrame:
+def stream_hourly_revenue(
+    spark: SparkSession, data_dir: str, allowed_hours: int = 2, state_dir: str | None = None
+) -> DataFrame:
     """Hourly event-time revenue of on-time feed lines (no cleaning).
 
     A message's first copy is late when its InvoiceDate is more than
     ``allowed_hours`` before the largest InvoiceDate that arrived strictly
     earlier; late copies are left out and each window is reported once.
     """
-    msgs = streamed_messages(spark, data_dir)
+    msgs = streamed_messages(spark, data_dir, state_dir)
     kept = feed_ops.on_time(msgs, msgs, allowed_hours)
     return feed_ops.hourly_revenue(kept)
 

@@ -133,3 +133,15 @@ def test_watermarked_hourly_stream_runs(spark):
     q.awaitTermination()
     out = spark.read.parquet(os.path.join(root, "out"))
     assert set(out.columns) == {"WindowStart", "WindowEnd", "Lines", "Revenue"}
+
+
+def test_stream_jobs_resume_from_state_dir(spark):
+    root = tempfile.mkdtemp(prefix="resume-")
+    data = os.path.join(root, "data")
+    spark.createDataFrame(feed_rows(), FEED_SCHEMA).coalesce(1).write.parquet(os.path.join(data, "line_feed.parquet"))
+    state = os.path.join(root, "state")
+    first = feed_plans.stream_clean_line_feed(spark, data, state_dir=state).count()
+    again = feed_plans.stream_clean_line_feed(spark, data, state_dir=state).count()
+    assert first == again == 3
+    totals = {r.Country: r.Lines for r in feed_plans.stream_revenue_by_country(spark, data, state_dir=state).collect()}
+    assert totals == {"UK": 3}
