@@ -289,3 +289,74 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         after.select("CustomerID", F.col("Cluster").alias("NewCluster")), "CustomerID", "full"
     )
     return joined.groupBy("OldCluster", "NewCluster").agg(F.count(F.lit(1)).cast("bigint").alias("Customers"))
+
+
+def _deterministic_cte_over(source_cte: str, source: str) -> str:
+    """The reproducible segmentation SQL with its ledger replaced by ``source``."""
+    from basketry.plans.segmentation import DETERMINISTIC_SEGMENTS_CTE
+
+    return source_cte + ",\n" + DETERMINISTIC_SEGMENTS_CTE.replace("FROM invoice_lines", f"FROM {source}")
+
+
+RESEGMENT_AFTER_FEED_SQL = (
+    "WITH "
+    + _deterministic_cte_over(
+        FEED_MESSAGES_CTE
+        + """,
+merged_src AS (
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country FROM merged_lines
+)""",
+        "merged_src",
+    )
+    + "SELECT * FROM segments"
+)
+
+# Feed customers scored with the ledger's reproducible model, in SQL: the
+# ledger's lambdas, both z-score steps and final centres applied unchanged.
+SCORE_FEED_CUSTOMERS_SQL = (
+    "WITH "
+    + _deterministic_cte_over(FEED_MESSAGES_CTE, "invoice_lines")
+    + ", msg AS (SELECT * EXCLUDE (ArrivedAt) FROM feed_messages),"
+    + _CLEAN_TEMPLATE.format(p="f_", src="msg")
+    + ", feed_rfm AS ("
+    + _RFM_TEMPLATE.format(src="f_cleaned", freq="count(*)")
+    + """),
+z1_stats AS (SELECT feat, avg(y) AS m1, stddev_pop(y) AS s1 FROM yj GROUP BY feat),
+z2_stats AS (SELECT feat, avg(z) AS m2, stddev_pop(z) AS s2 FROM z1 GROUP BY feat),
+feed_long AS (
+  SELECT CustomerID, 'Recency' AS feat, CAST(Recency AS DOUBLE) AS x FROM feed_rfm
+  UNION ALL SELECT CustomerID, 'Frequency', CAST(Frequency AS DOUBLE) FROM feed_rfm
+  UNION ALL SELECT CustomerID, 'MonetaryValue', MonetaryValue FROM feed_rfm
+),
+feed_y AS (
+  SELECT f.CustomerID, f.feat,
+         CASE WHEN x >= 0 THEN (CASE WHEN lam = 0 THEN ln(1 + x) ELSE (pow(x + 1, lam) - 1) / lam END)
+              ELSE (CASE WHEN lam = 2 THEN -ln(1 - x) ELSE -(pow(1 - x, 2 - lam) - 1) / (2 - lam) END) END AS y
+  FROM feed_long f JOIN best_lam b USING (feat)
+),
+feed_z AS (
+  SELECT y.CustomerID, y.feat,
+         CASE WHEN s2 = 0 THEN 0.0 ELSE
+           (CASE WHEN s1 = 0 THEN 0.0 ELSE (y.y - m1) / s1 END - m2) / s2 END AS z
+  FROM feed_y y JOIN z1_stats USING (feat) JOIN z2_stats USING (feat)
+),
+feed_pts AS (
+  SELECT r.CustomerID, r.Recency, r.Frequency, r.MonetaryValue,
+         max(z) FILTER (WHERE feat = 'Recency') AS r_, max(z) FILTER (WHERE feat = 'Frequency') AS f_,
+         max(z) FILTER (WHERE feat = 'MonetaryValue') AS m_
+  FROM feed_rfm r JOIN feed_z USING (CustomerID)
+  GROUP BY r.CustomerID, r.Recency, r.Frequency, r.MonetaryValue
+),
+feed_d AS (
+  SELECT p.*,
+    (p.r_ - c.r0) * (p.r_ - c.r0) + (p.f_ - c.f0) * (p.f_ - c.f0) + (p.m_ - c.m0) * (p.m_ - c.m0) AS d0,
+    (p.r_ - c.r1) * (p.r_ - c.r1) + (p.f_ - c.f1) * (p.f_ - c.f1) + (p.m_ - c.m1) * (p.m_ - c.m1) AS d1
+  FROM feed_pts p, c5 c
+)
+SELECT CustomerID, Recency, Frequency, MonetaryValue,
+       CAST(CASE WHEN (SELECT s FROM swap) THEN 1 - (CASE WHEN d0 <= d1 THEN 0 ELSE 1 END)
+                 ELSE (CASE WHEN d0 <= d1 THEN 0 ELSE 1 END) END AS INTEGER) AS Cluster,
+       CASE WHEN d0 <= d1 THEN d0 ELSE d1 END AS Distance2
+FROM feed_d
+"""
+)
