@@ -399,3 +399,49 @@ def segment_customers(
     lambda_mode = "grid" if mode == "deterministic" else "search"
     model, points = fit_segmentation(kept, preset, k, mode=mode, lambda_mode=lambda_mode, seed=seed)
     return model, model.clusters.assign(points, "Cluster", "Distance2").select(*KEEP, "Cluster", "Distance2")
+
+
+CENTROID_DISTANCES_SQL = "WITH " + DETERMINISTIC_SEGMENTS_CTE + """
+SELECT CustomerID,
+       CAST(CASE WHEN (SELECT s FROM swap) THEN 1 - k ELSE k END AS INTEGER) AS Cluster,
+       CASE WHEN (SELECT s FROM swap) THEN [sqrt(d1), sqrt(d0)] ELSE [sqrt(d0), sqrt(d1)] END AS Distances
+FROM labelled
+"""
+
+# Exact silhouettes over all pairs of inlier customers in the scaled space.
+SILHOUETTES_CTE = DETERMINISTIC_SEGMENTS_CTE + """,
+seg_pts AS (
+  SELECT l.CustomerID, s.Cluster, l.r, l.f, l.m FROM labelled l JOIN segments s USING (CustomerID)
+),
+pair_sums AS (
+  SELECT a.CustomerID, a.Cluster AS own, b.Cluster AS other,
+         sum(sqrt((a.r - b.r) * (a.r - b.r) + (a.f - b.f) * (a.f - b.f) + (a.m - b.m) * (a.m - b.m))) AS s,
+         count(*) AS n
+  FROM seg_pts a JOIN seg_pts b ON true
+  GROUP BY a.CustomerID, a.Cluster, b.Cluster
+),
+per_point AS (
+  SELECT CustomerID, own,
+         max(CASE WHEN other = own THEN s END) AS s_own, max(CASE WHEN other = own THEN n END) AS n_own,
+         min(CASE WHEN other <> own THEN s / n END) AS b
+  FROM pair_sums GROUP BY CustomerID, own
+),
+silhouettes AS (
+  SELECT CustomerID, CAST(own AS INTEGER) AS Cluster,
+         CASE WHEN b IS NULL THEN NULL
+              WHEN n_own <= 1 THEN 0.0
+              WHEN greatest(s_own / (n_own - 1), b) = 0 THEN 0.0
+              ELSE (b - s_own / (n_own - 1)) / greatest(s_own / (n_own - 1), b) END AS Silhouette
+  FROM per_point
+)
+"""
+
+SILHOUETTE_SAMPLES_SQL = "WITH " + SILHOUETTES_CTE + "SELECT * FROM silhouettes"
+
+SILHOUETTE_PROFILE_SQL = "WITH " + SILHOUETTES_CTE + """
+SELECT CustomerID, Cluster, Silhouette,
+       CAST(row_number() OVER (PARTITION BY Cluster ORDER BY Silhouette, CustomerID) AS INTEGER) AS RankInCluster,
+       CAST(count(*) OVER (PARTITION BY Cluster) AS BIGINT) AS ClusterSize,
+       avg(Silhouette) OVER () AS OverallMean
+FROM silhouettes
+"""
