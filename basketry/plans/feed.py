@@ -360,3 +360,67 @@ SELECT CustomerID, Recency, Frequency, MonetaryValue,
 FROM feed_d
 """
 )
+
+
+# Export lines split into fields by a quoting-aware pattern, unquoted and
+# validated, in SQL.
+EXPORT_FIELDS_CTE = r"""
+ex_base AS (
+  SELECT file_name AS SourceFile, line_no AS SourceLine, regexp_replace(line, '\r$', '') AS text
+  FROM export_rows WHERE line_no <> 1
+),
+ex_split AS (
+  SELECT *, regexp_extract_all(text || ',', '("(?:[^"]|"")*"|[^,"]*),', 1) AS raw
+  FROM ex_base WHERE text <> ''
+),
+ex_fields AS (
+  SELECT SourceFile, SourceLine, text, raw,
+         list_transform(raw, lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM ex_split
+),
+ex_checked AS (
+  SELECT *,
+    array_to_string(raw, ',') || ',' = text || ','
+    AND len(f) = 8
+    AND f[1] <> '' AND f[2] <> '' AND f[8] <> ''
+    AND (f[4] = '' OR (regexp_full_match(f[4], '-?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL))
+    AND regexp_full_match(f[5], '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')
+    AND try_strptime(f[5], '%m/%d/%Y %H:%M') IS NOT NULL
+    AND (f[6] = '' OR regexp_full_match(f[6], '-?[0-9]+(\.[0-9]+)?'))
+    AND (f[7] = '' OR (regexp_full_match(f[7], '[0-9]+(\.0)?')
+                       AND TRY_CAST(regexp_replace(f[7], '\.0$', '') AS BIGINT) IS NOT NULL)) AS ok
+  FROM ex_fields
+)
+"""
+
+INGEST_EXPORT_FILES_SQL = "WITH " + EXPORT_FIELDS_CTE + """
+SELECT f[1] AS InvoiceNo, f[2] AS StockCode, nullif(f[3], '') AS Description,
+       CAST(nullif(f[4], '') AS BIGINT) AS Quantity,
+       CAST(try_strptime(f[5], '%m/%d/%Y %H:%M') AS TIMESTAMP) AS InvoiceDate,
+       CAST(nullif(f[6], '') AS DOUBLE) AS UnitPrice,
+       CAST(regexp_replace(nullif(f[7], ''), '\\.0$', '') AS BIGINT) AS CustomerID,
+       f[8] AS Country, SourceFile, SourceLine
+FROM ex_checked WHERE ok
+"""
+
+QUARANTINED_EXPORT_LINES_SQL = "WITH " + EXPORT_FIELDS_CTE + """
+SELECT SourceFile, SourceLine, text AS RawText FROM ex_checked WHERE NOT coalesce(ok, false)
+"""
+
+CUSTOMER_RFM_ALL_CHANNELS_SQL = (
+    "WITH "
+    + FEED_MESSAGES_CTE
+    + ","
+    + EXPORT_FIELDS_CTE
+    + """,
+all_src AS (
+  SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country FROM merged_lines
+  UNION ALL
+  SELECT f[1], f[2], nullif(f[3], ''), CAST(nullif(f[4], '') AS BIGINT),
+         CAST(try_strptime(f[5], '%m/%d/%Y %H:%M') AS TIMESTAMP), CAST(nullif(f[6], '') AS DOUBLE),
+         CAST(regexp_replace(nullif(f[7], ''), '\\.0$', '') AS BIGINT), f[8]
+  FROM ex_checked WHERE ok
+),"""
+    + _CLEAN_TEMPLATE.format(p="a_", src="all_src")
+    + _RFM_TEMPLATE.format(src="a_cleaned", freq="count(InvoiceNo)")
+)
