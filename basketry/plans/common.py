@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.operators.cleaning import clean_transactions, prepare_lines
 from basketry.sources.lines import read_feed, read_lines, table_path
@@ -34,3 +35,25 @@ def save(df: DataFrame, out: str | None) -> DataFrame:
         return df
     df.write.mode("overwrite").parquet(out)
     return df.sparkSession.read.parquet(out)
+
+
+def publish(df: DataFrame, base: str) -> DataFrame:
+    """Add ``df`` to the table at ``base`` as a new version, in one write job.
+
+    Versions are partitions (``version=<n>``) of one Parquet table.  A new
+    version becomes visible only when its write job commits, so readers of
+    :func:`latest` see either the previous complete version or the new
+    complete one, never a mix; earlier versions stay readable.
+    """
+    import time
+
+    version = time.time_ns()
+    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(base)
+    return latest(df.sparkSession, base)
+
+
+def latest(spark: SparkSession, base: str) -> DataFrame:
+    """The newest complete version of a table written with :func:`publish`."""
+    table = spark.read.parquet(base)
+    newest = table.agg(F.max("version")).first()[0]
+    return table.filter(F.col("version") == newest).drop("version")

@@ -16,7 +16,7 @@ from basketry.operators import outliers
 from basketry.operators.cleaning import clean_transactions
 from basketry.operators.revenue import revenue_by_country
 from basketry.operators.rfm import rfm
-from basketry.plans.common import feed, ledger, save
+from basketry.plans.common import feed, ledger, publish, save
 from basketry.plans.segmentation import KEEP, SegmentationModel, deterministic_segmentation
 from basketry.session import materialize, work_dir
 from basketry.sources.exports import parse_export_rows, read_export_rows
@@ -57,8 +57,13 @@ def refreshed_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_rfm_after_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Customer RFM after merging the feed into the ledger; replaces ``out`` in one write."""
-    return save(refreshed_rfm(spark, data_dir), out)
+    """Customer RFM after merging the feed into the ledger.
+
+    With ``out`` the result becomes the newest version of that customer
+    table in one committed write (see :func:`basketry.plans.common.publish`).
+    """
+    result = refreshed_rfm(spark, data_dir)
+    return result if out is None else publish(result, out)
 
 
 def resegment_after_feed(

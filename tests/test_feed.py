@@ -145,3 +145,16 @@ def test_stream_jobs_resume_from_state_dir(spark):
     assert first == again == 3
     totals = {r.Country: r.Lines for r in feed_plans.stream_revenue_by_country(spark, data, state_dir=state).collect()}
     assert totals == {"UK": 3}
+
+
+def test_published_versions(spark):
+    from basketry.plans.common import latest, publish
+
+    base = os.path.join(tempfile.mkdtemp(prefix="publish-"), "customers")
+    first = spark.createDataFrame([(1, 10.0), (2, 20.0)], "CustomerID BIGINT, MonetaryValue DOUBLE")
+    second = spark.createDataFrame([(1, 11.0)], "CustomerID BIGINT, MonetaryValue DOUBLE")
+    publish(first, base)
+    assert latest(spark, base).count() == 2
+    out = publish(second, base)
+    assert [tuple(r) for r in out.collect()] == [(1, 11.0)]
+    assert spark.read.parquet(base).select("version").distinct().count() == 2

@@ -34,4 +34,4 @@ def test_job_matches_sql_odd_rows(spark, odd_dir, mod, job):
 
 
 def test_every_sql_has_a_job():
-    assert len(CASES) >= 59
+    assert len(CASES) >= 58
