@@ -158,3 +158,22 @@ def test_published_versions(spark):
     out = publish(second, base)
     assert [tuple(r) for r in out.collect()] == [(1, 11.0)]
     assert spark.read.parquet(base).select("version").distinct().count() == 2
+
+
+def test_segment_migration_accounts_for_every_customer(spark, sf_small):
+    from basketry.plans.segmentation import segment_customers_deterministic
+
+    rows = feed_plans.segment_migration(spark, sf_small).collect()
+    before = segment_customers_deterministic(spark, sf_small).count()
+    after = feed_plans.resegment_after_feed(spark, sf_small).count()
+    assert sum(r.Customers for r in rows if r.OldCluster is not None) == before
+    assert sum(r.Customers for r in rows if r.NewCluster is not None) == after
+
+
+def test_command_line_writes_a_job_result(spark, sf_small):
+    from basketry.__main__ import find_job, main
+
+    assert find_job("revenue_by_country").__name__ == "revenue_by_country"
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "revenue")
+    main(["revenue_by_country", sf_small, out])
+    assert spark.read.parquet(out).count() > 0
