@@ -20,7 +20,7 @@ def find_job(name: str):
     for mod_name in PLAN_MODULES:
         mod = importlib.import_module(f"basketry.plans.{mod_name}")
         fn = getattr(mod, name, None)
-        if callable(fn) and not name.startswith("_"):
+        if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == mod.__name__:
             return fn
     raise SystemExit(f"no job named {name!r}")
 
