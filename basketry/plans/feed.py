@@ -429,3 +429,19 @@ all_src AS (
     + _CLEAN_TEMPLATE.format(p="a_", src="all_src")
     + _RFM_TEMPLATE.format(src="a_cleaned", freq="count(InvoiceNo)")
 )
+
+
+def _ledger_segments_sql() -> str:
+    from basketry.plans.segmentation import SEGMENT_CUSTOMERS_DETERMINISTIC_SQL
+
+    return SEGMENT_CUSTOMERS_DETERMINISTIC_SQL
+
+
+SEGMENT_MIGRATION_SQL = (
+    "SELECT OldCluster, NewCluster, CAST(count(*) AS BIGINT) AS Customers FROM (\n"
+    "  SELECT b.Cluster AS OldCluster, a.Cluster AS NewCluster FROM (\n"
+    + _ledger_segments_sql()
+    + "\n  ) b FULL OUTER JOIN (\n"
+    + RESEGMENT_AFTER_FEED_SQL
+    + "\n  ) a ON a.CustomerID = b.CustomerID\n) GROUP BY OldCluster, NewCluster\n"
+)
