@@ -177,3 +177,39 @@ def test_command_line_writes_a_job_result(spark, sf_small):
     out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "revenue")
     main(["revenue_by_country", sf_small, out])
     assert spark.read.parquet(out).count() > 0
+
+
+def test_export_parsing_round_trips_csv_writer_output(spark):
+    import csv
+    import io
+    import random
+
+    rng = random.Random(5)
+    alphabet = 'AB ,"xé-'
+    rows = []
+    for i in range(300):
+        desc = "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))).strip() or None
+        qty = rng.choice([None, rng.randint(-50, 5000)])
+        price = rng.choice([None, round(rng.uniform(-5, 50), rng.choice([2, 3]))])
+        cust = rng.choice([None, rng.randint(10000, 99999)])
+        ts = dt.datetime(2022, rng.randint(1, 12), rng.randint(1, 28), rng.randint(0, 23), rng.randint(0, 59))
+        country = rng.choice(["United Kingdom", "France", "EIRE", "united kingdom "])
+        rows.append((f"{800000 + i}", f"{rng.randint(10000, 99999)}{rng.choice(['', 'A', 'b'])}", desc, qty, ts, price, cust, country))
+    lines = ["InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"]
+    for r in rows:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow([
+            r[0], r[1], r[2] or "", "" if r[3] is None else r[3],
+            f"{r[4].month}/{r[4].day}/{r[4].year} {r[4].hour}:{r[4].minute:02d}",
+            "" if r[5] is None else repr(r[5]), "" if r[6] is None else f"{r[6]}.0", r[7],
+        ])
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([("exports/gen.csv", i + 1, t) for i, t in enumerate(lines)], "file_name STRING, line_no BIGINT, line STRING")
+    good, bad = parse_export_rows(df)
+    assert bad.count() == 0
+    got = sorted(
+        ((r.InvoiceNo, r.StockCode, r.Description, r.Quantity, r.InvoiceDate, r.UnitPrice, r.CustomerID, r.Country)
+         for r in good.collect()),
+        key=lambda r: r[0],
+    )
+    assert got == sorted(rows, key=lambda r: r[0])
