@@ -93,3 +93,46 @@ def test_calendar_features_iso_week(spark):
     assert (r.InvoiceDayName, r.InvoiceDayOfWeek, r.InvoiceWeekOfYear) == ("Sunday", 6, 52)
     assert (r.InvoiceMonthName, r.InvoiceDateTime, r.InvoiceHour) == ("January", "10:00:00", 10)
     assert r.TotalValue == pytest.approx(12.5)
+
+
+def _brute_clean(rows):
+    """The cleaning rules, one row at a time, as a reader would apply them."""
+    prepared = [r for r in rows if r[6] is not None]
+    prepared = [(r[0], r[1], "" if r[2] is None else r[2], *r[3:]) for r in prepared]
+    negatives = [r for r in prepared if r[3] is not None and r[3] < 0]
+    keep = []
+    for r in prepared:
+        if r[3] is not None and r[3] < 0:
+            continue
+        if any(n[6] == r[6] and n[1] == r[1] and r[3] is not None and -n[3] == r[3] for n in negatives):
+            continue
+        price = None if r[5] is None or r[5] != r[5] else r[5]
+        if price == 0:
+            continue
+        keep.append((*r[:5], price, *r[6:]))
+    return keep
+
+
+def test_clean_matches_brute_force_on_random_tables(spark):
+    import random
+
+    rng = random.Random(17)
+    for _ in range(12):
+        rows = [
+            (
+                str(rng.randint(1, 5)),
+                rng.choice(["A", "B", "a", "A "]),
+                rng.choice(["mug", None]),
+                rng.choice([None, -3, -2, -1, 0, 1, 2, 3]),
+                T(2011, 1, rng.randint(1, 28), 10, 0),
+                rng.choice([None, 0.0, 1.5, -1.0, float("nan")]),
+                rng.choice([None, 1, 2, 3]),
+                "UK",
+            )
+            for _ in range(rng.randint(1, 40))
+        ]
+        got = cleaning.clean_transactions(conform_lines(spark.createDataFrame(rows, LINE_SCHEMA))).collect()
+        def key(r):
+            return tuple((x is None, str(x)) for x in r)
+
+        assert sorted(map(tuple, got), key=key) == sorted(_brute_clean(rows), key=key)
