@@ -95,6 +95,10 @@ def test_calendar_features_iso_week(spark):
     assert r.TotalValue == pytest.approx(12.5)
 
 
+def _row_key(r):
+    return tuple((x is None, str(x)) for x in r)
+
+
 def _brute_clean(rows):
     """The cleaning rules, one row at a time, as a reader would apply them."""
     prepared = [r for r in rows if r[6] is not None]
@@ -132,7 +136,4 @@ def test_clean_matches_brute_force_on_random_tables(spark):
             for _ in range(rng.randint(1, 40))
         ]
         got = cleaning.clean_transactions(conform_lines(spark.createDataFrame(rows, LINE_SCHEMA))).collect()
-        def key(r):
-            return tuple((x is None, str(x)) for x in r)
-
-        assert sorted(map(tuple, got), key=key) == sorted(_brute_clean(rows), key=key)
+        assert sorted(map(tuple, got), key=_row_key) == sorted(_brute_clean(rows), key=_row_key)
