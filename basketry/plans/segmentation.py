@@ -217,40 +217,74 @@ def approx_silhouette_score(spark: SparkSession, data_dir: str, sample_size: int
     return samples.agg(F.avg("Silhouette").alias("Score"), F.count(F.lit(1)).cast("bigint").alias("SampleSize"))
 
 
-def silhouette_sweep(spark: SparkSession, data_dir: str, ks: list[int] | None = None) -> DataFrame:
-    """Mean silhouette per k on the Yeo-Johnson features, in raw and scaled space.
+SPACES = ("raw", "scaled", "centroid_distance")
+
+
+def silhouette_by_k(
+    customers: DataFrame, ks: list[int], preset: str, spaces: tuple[str, ...] = ("scaled",)
+) -> dict[tuple[str, int], float | None]:
+    """Mean silhouette per (space, k) of the reproducible k-means with k centres.
 
-    Labels come from the reproducible k-means with k centres.  All
-    labellings of one space share a single pairwise-distance pass.
+    The preset's features are fitted once; one reproducible fit per k runs
+    as concurrent Spark jobs.  ``space`` is where silhouettes are scored:
+    ``raw`` (untransformed RFM), ``scaled`` (the clustering features) or
+    ``centroid_distance`` (each customer's vector of distances to the k
+    centres).  Labellings that share a space share one pairwise pass.  A
+    score is ``None`` for k < 2 or when fewer than 2 or more than n - 1
+    clusters are non-empty.
     """
-    ks = ks or list(range(1, 11))
-    kept, _ = inlier_table(spark, data_dir)
-    features = preprocess(kept, "yeo_johnson")
+    unknown = set(spaces) - set(SPACES)
+    if unknown:
+        raise ValueError(f"unknown silhouette spaces {sorted(unknown)}")
+    features = preprocess(customers, preset)
     cols = list(features.features)
-    points = materialize(features.transform(kept, keep=KEEP))
-    labelled = points
-    label_cols = []
+    points = materialize(features.transform(customers, keep=KEEP))
     multi = [k for k in ks if k >= 2]
-    fits = run_concurrently([(lambda k=k: kmeans.fit_deterministic(points, cols, k)) for k in multi])
-    for k, res in zip(multi, fits):
-        lab, _ = kmeans.nearest(res.cols, res.centres)
-        labelled = labelled.withColumn(f"k{k}", lab)
-        label_cols.append(f"k{k}")
-    scores = {}
-    if label_cols:
+    fits = dict(zip(multi, run_concurrently([(lambda k=k: kmeans.fit_deterministic(points, cols, k)) for k in multi])))
+    parts = []
+    groups = {}
+    labelled = points
+    for k in multi:
+        labelled = labelled.withColumn(f"k{k}", kmeans.nearest(cols, fits[k].centres)[0])
+    label_cols = [f"k{k}" for k in multi]
+    if multi:
         labelled = materialize(labelled)
-        pts = silhouette.as_points(labelled, "CustomerID", RFM_COLUMNS, label_cols, 0).unionByName(
-            silhouette.as_points(labelled, "CustomerID", cols, label_cols, 1)
-        )
-        for r in silhouette.mean_scores(silhouette.silhouette_samples(pts)).collect():
-            scores[(r["g"], r["j"])] = r["Score"]
-    rows = []
-    for k in ks:
-        if k < 2:
-            rows.append((k, None, None))
+    for space in spaces:
+        if not multi:
+            break
+        if space in ("raw", "scaled"):
+            g = len(groups)
+            groups[g] = (space, multi)
+            parts.append(silhouette.as_points(labelled, "CustomerID", RFM_COLUMNS if space == "raw" else cols, label_cols, g))
         else:
-            j = label_cols.index(f"k{k}")
-            rows.append((k, scores.get((0, j)), scores.get((1, j))))
+            for k in multi:
+                g = len(groups)
+                groups[g] = (space, [k])
+                parts.append(
+                    labelled.select(
+                        F.lit(g).alias("g"),
+                        F.col("CustomerID").cast("bigint").alias("id"),
+                        kmeans.distances(cols, fits[k].centres).alias("x"),
+                        F.array(F.col(f"k{k}").cast("int")).alias("labels"),
+                    )
+                )
+    scores: dict[tuple[str, int], float | None] = {(space, k): None for space in spaces for k in ks}
+    if parts:
+        pts = parts[0]
+        for p in parts[1:]:
+            pts = pts.unionByName(p)
+        for r in silhouette.mean_scores(silhouette.silhouette_samples(pts)).collect():
+            space, group_ks = groups[r["g"]]
+            scores[(space, group_ks[r["j"]])] = r["Score"]
+    return scores
+
+
+def silhouette_sweep(spark: SparkSession, data_dir: str, ks: list[int] | None = None) -> DataFrame:
+    """Mean silhouette per k on the Yeo-Johnson features, in raw and scaled space."""
+    ks = ks or list(range(1, 11))
+    kept, _ = inlier_table(spark, data_dir)
+    scores = silhouette_by_k(kept, ks, "yeo_johnson", ("raw", "scaled"))
+    rows = [(k, scores[("raw", k)], scores[("scaled", k)]) for k in ks]
     return spark.createDataFrame(rows, "K INT, RawScore DOUBLE, ScaledScore DOUBLE")
 
 
@@ -259,22 +293,8 @@ def silhouette_sweep_boxcox_cbrt(spark: SparkSession, data_dir: str, ks: list[in
     customer by its vector of distances to the k centres."""
     ks = ks or [2, 3, 4, 5]
     kept, _ = inlier_table(spark, data_dir)
-    features = preprocess(kept, "boxcox_cbrt")
-    cols = list(features.features)
-    points = materialize(features.transform(kept, keep=KEEP))
-    spaces = None
-    fits = run_concurrently([(lambda k=k: kmeans.fit_deterministic(points, cols, k)) for k in ks])
-    for g, (k, res) in enumerate(zip(ks, fits)):
-        lab, _ = kmeans.nearest(res.cols, res.centres)
-        space = points.select(
-            F.lit(g).alias("g"),
-            F.col("CustomerID").cast("bigint").alias("id"),
-            kmeans.distances(res.cols, res.centres).alias("x"),
-            F.array(lab.cast("int")).alias("labels"),
-        )
-        spaces = space if spaces is None else spaces.unionByName(space)
-    scores = {r["g"]: r["Score"] for r in silhouette.mean_scores(silhouette.silhouette_samples(spaces)).collect()}
-    return spark.createDataFrame([(k, scores.get(g)) for g, k in enumerate(ks)], "K INT, Score DOUBLE")
+    scores = silhouette_by_k(kept, ks, "boxcox_cbrt", ("centroid_distance",))
+    return spark.createDataFrame([(k, scores[("centroid_distance", k)]) for k in ks], "K INT, Score DOUBLE")
 
 
 def _lloyd_sql(prev: str, out: str) -> str:
