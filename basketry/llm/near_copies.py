@@ -61,8 +61,11 @@ def shingles(text: str | None, n: int) -> np.ndarray:
 
 
 def level(size: float) -> int:
-    """Into how many parts (a power of two) sets of this size are split: of 1.25 to 2.5 n-grams on average."""
-    return 64 if size <= SMALL else ceil(log2(size / 2.5))
+    """Into how many parts (as a power of two) sets of this size are split.
+
+    Parts have 2 to 4 n-grams on average, in sets of up to 100 half as many.
+    """
+    return 64 if size <= SMALL else ceil(log2(size / (2.5 if size <= 100 else 4)))
 
 
 def keys(own: np.ndarray, percent: int) -> np.ndarray:
