@@ -49,10 +49,12 @@ def blocks_of(hashes: Hashes, size: int, length: int) -> tuple[np.ndarray, ...]:
     where the text or the phrase before begins or ends; only ``number`` starts
     from ``first`` on belong to it.  A string without a trigger is a block of its own.
     """
-    at = np.arange(size - TRIGGER + 1)
-    phrases = np.append(at[hashes.of(at, at + TRIGGER) % np.uint64(PHRASE) == 0], size + length)
+    places = size - TRIGGER + 1
+    rolling = (hashes.totals[TRIGGER:] - hashes.totals[:places]) * hashes.inverse[:places]
+    phrases = np.append(np.flatnonzero(rolling < np.uint64(2**64 // PHRASE)), size + length)
     start = np.arange(size - length + 1)
-    distance = phrases[np.searchsorted(phrases, start)] - start
+    following = np.repeat(phrases, np.diff(phrases, prepend=-1))[: len(start)]
+    distance = following - start
     alone = distance > length - TRIGGER
     last = np.where(alone, start, start + distance % BLOCKS[0])
     first = np.flatnonzero(np.diff(last, prepend=-1))
@@ -68,15 +70,20 @@ def split(last: np.ndarray, width: int, first: np.ndarray, number: np.ndarray, i
     return ends[some], np.full(some.sum(), into), low[some], number[some]
 
 
-def described(doc_id: int, hashes: Hashes, size: int, length: int, blocks: tuple[np.ndarray, ...]) -> pd.DataFrame:
+def described(doc_id: int, hashes: Hashes, size: int, length: int, blocks: tuple[np.ndarray, ...]) -> list[np.ndarray]:
     """Blocks with the hash of the bytes that all their strings share, and of all the bytes that they cover."""
     last, width, first, number = blocks
     begin, end = np.maximum(last - width + 1, 0), np.minimum(last + length, size)
     missing = (begin - last + width) * (length + 1) + last + length - end
     whole = mix(hashes.of(begin, end) + missing.astype(np.uint64))
     core = hashes.of(last, last - width + 1 + length)
-    return pd.DataFrame({"doc_id": doc_id, "last": last, "width": width, "first": first, "number": number,
-                         "core": core.view(np.int64), "whole": whole.view(np.int64)})
+    return [np.full(len(last), doc_id), last, width, first, number, core.view(np.int64), whole.view(np.int64)]
+
+
+def stacked(blocks: list[list[np.ndarray]]) -> pd.DataFrame:
+    """The :func:`described` blocks of several texts as rows."""
+    names = [c.split()[0] for c in BLOCK_ROWS.split(", ")]
+    return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*blocks)), strict=True)) if blocks else {n: [] for n in names})
 
 
 BLOCK_ROWS = "doc_id long, last int, width int, first int, number int, core long, whole long"
@@ -86,19 +93,24 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     """``doc_id``, ``first``, ``number``: runs of starts of strings that also start elsewhere."""
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
+            blocks = []
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
                 data = (text or "").encode()
                 if len(data) >= length:
                     hashes = Hashes(data)
-                    yield described(doc_id, hashes, len(data), length, blocks_of(hashes, len(data), length))
+                    blocks.append(described(doc_id, hashes, len(data), length, blocks_of(hashes, len(data), length)))
+            yield stacked(blocks)
 
     def refine(into: int):
         def refined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
-                for doc_id, text, *blocks in frame.itertuples(index=False):
+                blocks = []
+                for doc_id, text, *asked in frame.itertuples(index=False):
                     data = text.encode()
-                    last, first, number = (np.array(b, np.int64) for b in blocks)
-                    yield described(doc_id, Hashes(data), len(data), length, split(last, BLOCKS[BLOCKS.index(into) - 1], first, number, into))
+                    last, first, number = (np.array(b, np.int64) for b in asked)
+                    smaller = split(last, BLOCKS[BLOCKS.index(into) - 1], first, number, into)
+                    blocks.append(described(doc_id, Hashes(data), len(data), length, smaller))
+                yield stacked(blocks)
         return refined
 
     found, rows = [], docs.mapInPandas(parse, BLOCK_ROWS)
@@ -107,7 +119,7 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
         again = rows.groupBy("core").agg(F.count("*").alias("alike")).filter("alike > 1")
         alike = materialize(rows.join(again, "core"))
         equal = alike.groupBy("core", "whole").agg(F.count("*").alias("equal"), F.min(place).alias("one"))
-        judged = materialize(alike.join(equal, ["core", "whole"]))
+        judged = alike.join(equal, ["core", "whole"])
         found.append(judged.filter("equal > 1").select("doc_id", "first", "number"))
         if into:
             unsettled = judged.filter((F.col("equal") < F.col("alike")) & ((F.col("equal") == 1) | (place == F.col("one"))))
