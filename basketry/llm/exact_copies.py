@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,15 +39,18 @@ def remember(spark: SparkSession, folder: str) -> DataFrame:
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    # Without this every state partition reserves several megabytes of disk.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     seen = session.readStream.schema(ARRIVALS).parquet(f"{folder}/arrivals")
     groups = seen.groupBy("text_sha256").agg(
         F.max(F.struct("doc_id", "file")).alias("keeper"), F.count("*").alias("group_size")
     )
     (groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", f"{folder}/state")
      .trigger(availableNow=True).start().awaitTermination())
-    return spark.read.format("statestore").load(f"{folder}/state").select("key.*", "value.*").toDF(
-        "text_sha256", "keeper", "group_size"
-    )
+    groups = f"{folder}/groups/{uuid4().hex}"
+    state = session.read.format("statestore").load(f"{folder}/state").select("key.*", "value.*")
+    state.toDF("text_sha256", "keeper", "group_size").write.parquet(groups)
+    return spark.read.parquet(groups)
 
 
 def check_bytes(docs: DataFrame, repeated: DataFrame) -> None:
