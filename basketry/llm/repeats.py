@@ -135,7 +135,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the other bytes of the UTF-8 text.  Strings never cross documents; a
     second start in the same document counts, and so do overlapping ones.  All
-    occurrences go, the first one too.  A null text counts as empty.
+    occurrences go, the first one too.  A null text counts as empty.  ``length`` is
+    at least 144.
 
     A rolling hash starts phrases at the same places of equal strings (as in
     prefix-free parsing).  The string starts between two phrases are judged as
@@ -143,6 +144,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     repeats; if all the bytes that they cover occur again, all do; only the other
     blocks are taken apart and judged again.
     """
+    if length < BLOCKS[0] + TRIGGER:
+        raise ValueError(f"strings need at least {BLOCKS[0] + TRIGGER} bytes")
     docs = pick(docs, "doc_id", "text")
     runs = find_repeats(docs, length).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("number").alias("number"))
 
