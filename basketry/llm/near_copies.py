@@ -60,12 +60,15 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(total)
 
 
-def level(size: float) -> int:
+def level(size: float, percent: int) -> int:
     """Into how many parts (as a power of two) sets of this size are split.
 
-    Parts have 2 to 4 n-grams on average, in sets of up to 100 half as many.
+    A full part has up to 2.4 n-grams on average for a similarity of 80 %
+    and 3.4 for 85 %, and half as many in sets of up to 100.  So there are
+    always more parts than similar sets can differ in.
     """
-    return 64 if size <= SMALL else ceil(log2(size / (2.5 if size <= 100 else 4)))
+    mean = 0.6 * percent / (100 - percent)
+    return 64 if size <= SMALL else ceil(log2(size / (mean / 2 if size <= 100 else mean)))
 
 
 def keys(own: np.ndarray, percent: int) -> np.ndarray:
@@ -78,7 +81,7 @@ def keys(own: np.ndarray, percent: int) -> np.ndarray:
     """
     n, found = len(own), []
     most = (100 - percent) * n // percent
-    for bits in {level(n), level(n * percent / 100), level(n * 100 / percent)}:
+    for bits in {level(size, percent) for size in (n * percent / 100, n, n * 100 / percent)}:
         if bits == 64:
             parts, sizes = mix(own), np.ones(n, int)
         else:
@@ -125,7 +128,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
     Two documents are linked when the sets of their ``n``-word shingles have
-    a Jaccard similarity of at least ``percent``; ``component_id`` is the
+    a Jaccard similarity of at least ``percent`` (80 to 99); ``component_id`` is the
     smallest ``doc_id`` that links lead to.  A text of fewer words has one
     shingle.  Null, empty and blank texts have none and stay alone.
 
@@ -134,6 +137,8 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     set sizes, so that every pair of similar sets meets in some tile and no
     task gets more than a tile.
     """
+    if not 80 <= percent < 100:
+        raise ValueError("the similarity must be from 80 to 99 percent")
     docs = pick(docs, "doc_id", "text")
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

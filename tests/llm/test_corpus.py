@@ -37,7 +37,8 @@ def texts():
     return found
 
 
-def test_near_copies_equal_all_pairs(spark, texts, monkeypatch):
+@pytest.mark.parametrize("percent", [80, 85])
+def test_near_copies_equal_all_pairs(spark, texts, monkeypatch, percent):
     monkeypatch.setattr(near_copies, "TILE", 5)
     sets = []
     for text in texts:
@@ -47,9 +48,9 @@ def test_near_copies_equal_all_pairs(spark, texts, monkeypatch):
     for _ in sets:
         for a, x in enumerate(sets):
             for b, y in enumerate(sets):
-                if x and y and 100 * len(x & y) >= 85 * len(x | y):
+                if x and y and 100 * len(x & y) >= percent * len(x | y):
                     root[a] = root[b] = min(root[a], root[b])
-    rows = near_copies.near_copies(docs(spark, texts), 4, 85).collect()
+    rows = near_copies.near_copies(docs(spark, texts), 4, percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
