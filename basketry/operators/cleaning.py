@@ -33,7 +33,9 @@ PRICE = "UnitPrice"
 
 def drop_null_keys(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Drop rows where any of ``cols`` (default: the customer) is NULL."""
-    return df.na.drop(subset=cols or [CUSTOMER])
+    for c in cols or [CUSTOMER]:
+        df = df.filter(F.col(c).isNotNull())
+    return df
 
 
 def fill_missing_text(df: DataFrame, cols: list[str] | None = None, value: str = "") -> DataFrame:
@@ -41,14 +43,9 @@ def fill_missing_text(df: DataFrame, cols: list[str] | None = None, value: str =
     return df.na.fill(value, subset=cols or ["Description"])
 
 
-def is_negative(quantity: str = QUANTITY):
-    """True for a negative quantity; NULL quantities are not negative."""
-    return F.coalesce(F.col(quantity) < 0, F.lit(False))
-
-
 def negative_lines(df: DataFrame) -> DataFrame:
     """Lines with a negative quantity."""
-    return df.filter(is_negative())
+    return df.filter(F.col(QUANTITY) < 0)
 
 
 def cancellation_lines(df: DataFrame) -> DataFrame:
@@ -86,7 +83,7 @@ def cancellation_counterparts(df: DataFrame) -> DataFrame:
 
 def remove_cancellations(df: DataFrame) -> DataFrame:
     """All lines except negative lines and their counterparts."""
-    kept = df.filter(~is_negative())
+    kept = df.filter(F.col(QUANTITY).isNull() | (F.col(QUANTITY) >= 0))
     return kept.join(cancellation_keys(df), [CUSTOMER, PRODUCT, QUANTITY], "left_anti").select(*df.columns)
 
 

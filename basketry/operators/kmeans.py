@@ -134,7 +134,6 @@ def fit_mllib(
     k: int,
     seed: int = 97,
     max_iter: int = 300,
-    polish_steps: int = 100,
 ) -> KMeansResult:
     """MLlib k-means, then Lloyd steps until no centre moves.
 
@@ -148,12 +147,11 @@ def fit_mllib(
     vec = VectorAssembler(inputCols=cols, outputCol="__features").transform(points.select(*cols))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="__features").fit(vec)
     centres = [[float(v) for v in c] for c in model.clusterCenters()]
-    for _ in range(polish_steps):
+    moved = 1.0
+    while moved > 1e-9:
         new, _ = lloyd_step(points, cols, centres)
         moved = max(abs(a - b) for c0, c1 in zip(centres, new) for a, b in zip(c0, c1))
         centres = new
-        if moved == 0.0:
-            break
     return KMeansResult(cols, centres)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketry.operators.cleaning import cancellation_keys, is_negative
+from basketry.operators.cleaning import QUANTITY, cancellation_keys
 
 _FLOATING = (T.DoubleType, T.FloatType)
 
@@ -75,7 +75,7 @@ def cancellation_audit(prepared: DataFrame) -> DataFrame:
     """
     keys = cancellation_keys(prepared).withColumn("__matched", F.lit(True))
     flagged = prepared.join(keys, ["CustomerID", "StockCode", "Quantity"], "left")
-    negative = is_negative()
+    negative = F.coalesce(F.col(QUANTITY) < 0, F.lit(False))
     counterpart = ~negative & F.col("__matched").isNotNull()
     return flagged.agg(
         F.count_if(negative).cast("bigint").alias("NegativeLines"),

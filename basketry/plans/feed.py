@@ -38,14 +38,16 @@ def merge_feed_into(spark: SparkSession, lines_path: str, feed_df: DataFrame) ->
 def merge_line_feed(spark: SparkSession, data_dir: str, lines_path: str | None = None) -> DataFrame:
     """The ledger plus exactly one row per feed message, as a stored table.
 
-    Without ``lines_path`` a new table is created from the ledger in a fresh
-    work folder; with it, the feed is upserted into that existing table.
+    Without ``lines_path`` the messages get a table of their own in a fresh
+    work folder, and the ledger stays where it is; with it, the feed is upserted
+    into that existing table.
     """
     if lines_path is None:
-        lines_path = work_dir(spark, "lines")
-        ledger(spark, data_dir).select(*LINE_COLUMNS, F.lit(None).cast("bigint").alias("EventId")).write.parquet(
-            lines_path
-        )
+        stored = ledger(spark, data_dir).select(*LINE_COLUMNS, F.lit(None).cast("bigint").alias("EventId"))
+        messages_path = work_dir(spark, "messages")
+        stored.limit(0).write.parquet(messages_path)
+        merge_feed_into(spark, messages_path, feed(spark, data_dir))
+        return stored.unionAll(spark.read.parquet(messages_path))
     merge_feed_into(spark, lines_path, feed(spark, data_dir))
     return spark.read.parquet(lines_path)
 

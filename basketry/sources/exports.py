@@ -19,9 +19,9 @@ from basketry.sources.lines import LINE_COLUMNS
 # Header order of the export files.
 EXPORT_FIELDS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
 
-# One more field than the header catches lines with too many fields.
-_CSV_SCHEMA = ", ".join(f"f{i} STRING" for i in range(len(EXPORT_FIELDS) + 1))
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": ""}
+# The last column holds lines with too few or too many fields.
+_CSV_SCHEMA = ", ".join(f"f{i} STRING" for i in range(len(EXPORT_FIELDS))) + ", broken STRING"
+_CSV_OPTIONS = {"columnNameOfCorruptRecord": "broken", "quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": ""}
 
 DATE_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 QUANTITY_PATTERN = r"^-?[0-9]+$"
@@ -60,7 +60,6 @@ def parse_export_rows(rows: DataFrame, dedupe: bool = False) -> tuple[DataFrame,
         "SourceFile", "SourceLine", "text", F.explode(F.array(F.from_csv(F.col("text"), _CSV_SCHEMA, _CSV_OPTIONS))).alias("p")
     )
     fields = {name: F.col(f"p.f{i}") for i, name in enumerate(EXPORT_FIELDS)}
-    extra = F.col(f"p.f{len(EXPORT_FIELDS)}")
     date_s = fields["InvoiceDate"]
     ts = F.try_make_timestamp_ntz(
         F.regexp_extract(date_s, DATE_PATTERN, 3).try_cast("int"),
@@ -75,7 +74,7 @@ def parse_export_rows(rows: DataFrame, dedupe: bool = False) -> tuple[DataFrame,
         return c.isNull() | (c == "")
 
     checks = [
-        extra.isNull(),
+        F.col("p.broken").isNull(),
         ~empty(fields["InvoiceNo"]),
         ~empty(fields["StockCode"]),
         ~empty(fields["Country"]),

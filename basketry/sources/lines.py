@@ -72,13 +72,17 @@ def read_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     """Read invoice lines from ``path`` with the fixed eight-column schema.
 
     ``fmt`` is ``parquet`` (the default) or ``csv`` (a header row and the
-    columns in schema order).  The fixed schema lets Catalyst prune
+    columns in schema order; quotes within a field are doubled, and a
+    CustomerID may end in ``.0``).  Another header or a malformed row fails.
+    The fixed schema lets Catalyst prune
     columns and push filters into the scan.
     """
     if fmt == "parquet":
         raw = spark.read.schema(LINE_SCHEMA).parquet(path)
     elif fmt == "csv":
-        raw = spark.read.schema(LINE_SCHEMA).option("header", True).csv(path)
+        text = T.StructType([T.StructField(f.name, T.StringType() if f.name == "CustomerID" else f.dataType) for f in LINE_SCHEMA.fields])
+        raw = spark.read.schema(text).csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+        raw = raw.withColumn("CustomerID", F.regexp_replace("CustomerID", r"\.0$", ""))
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return conform_lines(raw)

@@ -137,3 +137,28 @@ def test_clean_matches_brute_force_on_random_tables(spark):
         ]
         got = cleaning.clean_transactions(conform_lines(spark.createDataFrame(rows, LINE_SCHEMA))).collect()
         assert sorted(map(tuple, got), key=_row_key) == sorted(_brute_clean(rows), key=_row_key)
+
+
+def test_cleaning_filters_reach_the_scan(spark, sf_small):
+    from basketry.operators.cleaning import clean_transactions
+    from basketry.sources.lines import read_lines, table_path
+
+    cleaned = clean_transactions(read_lines(spark, table_path(sf_small, "invoice_lines")))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    pushed = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert pushed and all("IsNotNull(CustomerID)" in line and "Quantity" in line.split("PushedFilters")[1] for line in pushed)
+
+
+def test_ledger_from_csv(spark, tmp_path):
+    import pytest
+
+    from basketry.sources.lines import LINE_COLUMNS, read_lines
+
+    # Invented ledger lines.
+    row = '1,A,"MUG, ""BIG"", RED",2,2023-01-01T10:00:00,1.5,12345.0,France\n'
+    (tmp_path / "good.csv").write_text(",".join(LINE_COLUMNS) + "\n" + row)
+    (line,) = read_lines(spark, str(tmp_path / "good.csv"), "csv").collect()
+    assert (line.Description, line.Quantity, line.CustomerID, line.Country) == ('MUG, "BIG", RED', 2, 12345, "France")
+    (tmp_path / "bad.csv").write_text(",".join(reversed(LINE_COLUMNS)) + "\n" + row)
+    with pytest.raises(Exception, match="(?i)header|schema"):
+        read_lines(spark, str(tmp_path / "bad.csv"), "csv").collect()

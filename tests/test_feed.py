@@ -213,3 +213,15 @@ def test_export_parsing_round_trips_csv_writer_output(spark):
         key=lambda r: r[0],
     )
     assert got == sorted(rows, key=lambda r: r[0])
+
+
+def test_export_lines_need_eight_fields(spark):
+    from basketry.sources.exports import parse_export_rows
+
+    # Invented export lines with 8, 9, 10 and 7 fields.
+    good = "1,A,MUG,2,1/2/2023 10:00,1.5,12345.0,France"
+    lines = [good, good + ",", good + ",,x", good.rsplit(",", 1)[0]]
+    rows = spark.createDataFrame([("f", n + 2, line) for n, line in enumerate(lines)], "file_name string, line_no long, line string")
+    valid, broken = parse_export_rows(rows)
+    assert [r.SourceLine for r in valid.collect()] == [2]
+    assert sorted(r.SourceLine for r in broken.collect()) == [3, 4, 5]
