@@ -155,8 +155,8 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")
     )
     same_key = Window.partitionBy("key").orderBy("node")
-    neighbours = nodes.select("node", F.explode("keys").alias("key")).select(F.col("node").alias("a"), F.lag("node").over(same_key).alias("b"))
-    pools = materialize(connected_components(neighbours.filter("b is not null").distinct()))
+    neighbours = nodes.select("node", F.explode("keys").alias("key")).select(F.col("node").alias("a"), F.first("node").over(same_key).alias("b"))
+    pools = materialize(connected_components(neighbours.filter("a != b").distinct()))
 
     blocks = pools.groupBy("root").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
     band = F.floor(F.log("size") / -log(percent / 100)).cast("int")
