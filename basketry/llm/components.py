@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.text import brief_shuffles
 from basketry.session import materialize
 
 
@@ -28,8 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return down.unionAll(least.select("a", F.col("least").alias("b"))).distinct()
 
     state = F.struct(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)")))
-    current, before = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()), None
-    while (now := current.agg(state).first()[0]) != before:
-        current, before = materialize(hook(star(current))), now
+    with brief_shuffles(edges.sparkSession):
+        current, before = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a != b").distinct()), None
+        while (now := current.agg(state).first()[0]) != before:
+            current, before = materialize(hook(star(current))), now
     roots = current.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return roots.unionAll(roots.select(F.col("root").alias("node"), "root").distinct())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.llm.near_copies import mix
-from basketry.llm.text import if_small, pick
+from basketry.llm.text import brief_shuffles, if_small, pick
 from basketry.session import materialize
 
 #: Bytes of a trigger, which starts a phrase, and the mean length of phrases.
@@ -117,7 +117,8 @@ def find_repeats(docs: DataFrame, length: int) -> DataFrame:
     place = F.struct("doc_id", "last")
     for into in (*BLOCKS[1:], None):
         again = rows.groupBy("core").agg(F.count("*").alias("alike")).filter("alike > 1")
-        alike = materialize(rows.join(again, "core"))
+        with brief_shuffles(docs.sparkSession):
+            alike = materialize(rows.join(again, "core"))
         equal = alike.groupBy("core", "whole").agg(F.count("*").alias("equal"), F.min(place).alias("one"))
         judged = alike.join(equal, ["core", "whole"])
         found.append(judged.filter("equal > 1").select("doc_id", "first", "number"))
