@@ -73,6 +73,17 @@ def _column_stats(df: DataFrame, cols: list[str], method: str) -> dict[str, dict
     }
 
 
+def _log_shift(method: str, stats: dict) -> float:
+    """Mean logarithm of a column, by which values are divided before they are raised to a power.
+
+    It keeps large powers from overflowing and small spreads precise.  With
+    Yeo-Johnson, values on both sides of zero have different powers and stay as they are.
+    """
+    if method == YEO_JOHNSON and stats["min"] < 0 <= stats["max"]:
+        return 0.0
+    return abs(stats["s"]) / stats["n"] if method == YEO_JOHNSON else stats["s"] / stats["n"]
+
+
 def _score(df: DataFrame, method: str, grids: dict[str, list[float]], stats: dict[str, dict]) -> dict[str, list]:
     """Log-likelihood of every candidate lambda of every column, in one pass.
 
@@ -88,14 +99,17 @@ def _score(df: DataFrame, method: str, grids: dict[str, list[float]], stats: dic
         arr = F.array(*[F.lit(float(v)) for v in grids[c]])
         grid_of = F.when(F.col("__f") == c, arr) if grid_of is None else grid_of.when(F.col("__f") == c, arr)
     pairs = long.filter(F.col("__x").isNotNull()).select("__f", "__x", F.posexplode(grid_of).alias("__i", "__l"))
-    lam = F.col("__l")
-    x = F.col("__x")
+    lam, x = F.col("__l"), F.col("__x")
+    shifts = {c: _log_shift(method, stats[c]) for c in cols}
+    shift = F.coalesce(*[F.when(F.col("__f") == c, F.lit(m)) for c, m in shifts.items()])
+
+    def raised(log_x: Column, power: Column) -> Column:
+        return F.when(power == 0, log_x).otherwise(F.expm1(power * log_x) / power)
+
     if method == BOX_COX:
-        y = F.when(x > 0, F.when(lam == 0, F.log(x)).otherwise(F.expm1(lam * F.log(x)) / lam))
+        y = F.when(x > 0, raised(F.log(x) - shift, lam))
     else:
-        pos = F.when(lam == 0, F.log1p(x)).otherwise(F.expm1(lam * F.log1p(x)) / lam)
-        neg = F.when(lam == 2, -F.log1p(-x)).otherwise(-F.expm1((2 - lam) * F.log1p(-x)) / (2 - lam))
-        y = F.when(x >= 0, pos).otherwise(neg)
+        y = F.when(x >= 0, raised(F.log1p(x) - shift, lam)).otherwise(-raised(F.log1p(-x) - shift, 2 - lam))
     rows = pairs.groupBy("__f", "__i").agg(F.var_pop(y).alias("__v")).collect()
     var_of = {(r["__f"], r["__i"]): r["__v"] for r in rows}
     out: dict[str, list] = {c: [] for c in cols}
@@ -106,7 +120,9 @@ def _score(df: DataFrame, method: str, grids: dict[str, list[float]], stats: dic
             if var is None or not var > 0 or math.isinf(var):
                 llf = -math.inf
             else:
-                llf = (lam_v - 1.0) * s - 0.5 * n * math.log(var)
+                # A shift m of the logarithms divides the deviation by exp(power * m).
+                power = 2.0 - lam_v if method == YEO_JOHNSON and stats[c]["max"] < 0 else lam_v
+                llf = (lam_v - 1.0) * s - n * power * shifts[c] - 0.5 * n * math.log(var)
             out[c].append((lam_v, llf))
     return out
 
@@ -147,35 +163,25 @@ def fit_lambdas(df: DataFrame, cols: list[str], method: str, mode: str = "search
         return lambdas
     if mode != "search":
         raise ValueError(f"unknown mode {mode!r}")
-    step = 0.1
-    centre = {c: 0.0 for c in active}
-    half = {c: 30 for c in active}
-    # Coarse scan, moving the window while the best point sits on its edge.
-    for _ in range(8):
-        grids = {c: [round(centre[c] + k * step, 10) for k in range(-half[c], half[c] + 1)] for c in active}
+    # The likelihood falls towards both infinities, so a window that moves on, with
+    # twice the step, while its best point lies on an edge ends around the maximum.
+    centre, step, half = dict.fromkeys(active, 0.0), dict.fromkeys(active, 0.1), 30
+    open_ended = active
+    while open_ended:
+        grids = {c: [round(centre[c] + k * step[c], 10) for k in range(-half, half + 1)] for c in open_ended}
         scored = _score(df, method, grids, stats)
-        moved = False
-        for c in active:
-            b = _best(scored[c])
-            lo, hi = grids[c][0], grids[c][-1]
-            if (b == lo or b == hi) and abs(b) < 50:
-                centre[c] = b
-                moved = True
-            else:
-                centre[c] = b
-        if not moved:
-            break
-    # Refinement: each pass scores 21 points around the best at a tenth of the step.
-    for _ in range(4):
-        new_step = step / 10.0
-        grids = {c: [centre[c] + k * new_step for k in range(-10, 11)] for c in active}
-        scored = _score(df, method, grids, stats)
-        for c in active:
+        for c in open_ended:
+            if not any(math.isfinite(llf) for _, llf in scored[c]):
+                raise ValueError(f"no power fits {c}: its values are too far apart or too close together")
             centre[c] = _best(scored[c])
-        step = new_step
-    for c in active:
-        lambdas[c] = centre[c]
-    return lambdas
+        open_ended = [c for c in open_ended if centre[c] in (grids[c][0], grids[c][-1])]
+        step |= {c: 2 * step[c] for c in open_ended}
+    # Each pass scores 21 points around the best at a tenth of the step.
+    while coarse := [c for c in active if step[c] > 1e-5 * (1 + 1e-9)]:
+        step |= {c: max(step[c] / 10, 1e-5) for c in coarse}
+        scored = _score(df, method, {c: [centre[c] + k * step[c] for k in range(-10, 11)] for c in coarse}, stats)
+        centre |= {c: _best(scored[c]) for c in coarse}
+    return lambdas | centre
 
 
 def moments(df: DataFrame, exprs: dict[str, Column]) -> dict[str, tuple[float, float]]:

@@ -9,7 +9,7 @@ independent checks of the DataFrame code.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.calendar import calendar_columns
@@ -398,3 +398,50 @@ def approx_customers_by_country(spark: SparkSession, data_dir: str, rsd: float =
 EXACT_CUSTOMERS_BY_COUNTRY_SQL = "WITH " + CLEANED_LINES_CTE + """
 SELECT Country, CAST(count(DISTINCT CustomerID) AS BIGINT) AS Customers FROM cleaned GROUP BY Country
 """
+
+
+COHORT_RETENTION_SQL = "WITH " + CLEANED_LINES_CTE + """,
+months AS (
+  SELECT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS Month, sum(TotalValue) AS Revenue
+  FROM valued GROUP BY 1, 2
+),
+firsts AS (SELECT CustomerID, min(Month) AS CohortMonth FROM months GROUP BY 1),
+cohorts AS (SELECT CohortMonth, count(*) AS CohortSize FROM firsts GROUP BY 1),
+calendar AS (
+  SELECT CohortMonth, CohortSize, CAST(unnest(range(0, 1 + datediff('month', CohortMonth, (SELECT max(Month) FROM months)))) AS INTEGER) AS MonthsSince
+  FROM cohorts
+),
+active AS (
+  SELECT CohortMonth, datediff('month', CohortMonth, Month) AS MonthsSince, count(*) AS ActiveCustomers, sum(Revenue) AS Revenue
+  FROM months JOIN firsts USING (CustomerID) GROUP BY 1, 2
+)
+SELECT CohortMonth, MonthsSince, CohortSize, coalesce(ActiveCustomers, 0) AS ActiveCustomers,
+       coalesce(ActiveCustomers, 0) / CohortSize AS Retention, coalesce(Revenue, 0) AS Revenue
+FROM calendar LEFT JOIN active USING (CohortMonth, MonthsSince)
+"""
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How many customers of each first-purchase month still buy in every later month, and for how much.
+
+    Months without activity are included, up to the latest month of any
+    cleaned line.
+    """
+    month = F.trunc("InvoiceDate", "month").alias("Month")
+    value = F.col("Quantity").cast("double") * F.col("UnitPrice")
+    months = cleaned_ledger(spark, data_dir).groupBy("CustomerID", month).agg(F.sum(value).alias("Revenue"))
+    months = months.withColumn("CohortMonth", F.min("Month").over(Window.partitionBy("CustomerID")))
+    since = F.months_between("Month", "CohortMonth").cast("int").alias("MonthsSince")
+    active = months.groupBy("CohortMonth", since).agg(F.count("*").alias("ActiveCustomers"), F.sum("Revenue").alias("Revenue"))
+    # One row per cohort and month from here on.
+    latest = active.agg(F.max(F.add_months("CohortMonth", F.col("MonthsSince"))).alias("Latest"))
+    calendar = (
+        active.filter("MonthsSince = 0").select("CohortMonth", F.col("ActiveCustomers").alias("CohortSize"))
+        .crossJoin(F.broadcast(latest))
+        .select("CohortMonth", "CohortSize", F.explode(F.sequence(F.lit(0), F.months_between("Latest", "CohortMonth").cast("int"))).alias("MonthsSince"))
+    )
+    customers = F.coalesce("ActiveCustomers", F.lit(0))
+    return save(calendar.join(active, ["CohortMonth", "MonthsSince"], "left").select(
+        "CohortMonth", "MonthsSince", "CohortSize", customers.alias("ActiveCustomers"),
+        (customers / F.col("CohortSize")).alias("Retention"), F.coalesce("Revenue", F.lit(0.0)).alias("Revenue"),
+    ), out)

@@ -7,7 +7,7 @@ reports join it to the enriched cleaned lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.operators import segments as seg
@@ -159,3 +159,43 @@ def segment_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_customers_per_segment(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
     """The three highest-spending customers of each cluster."""
     return seg.top_per_segment(segment_table(spark, data_dir), n)
+
+
+RECOMMEND_PRODUCTS_BY_SEGMENT_SQL = "WITH " + SEGMENTED_LINES_CTE + """,
+bought AS (
+  SELECT DISTINCT CustomerID, Cluster, StockCode FROM seg_lines
+  WHERE Cluster IS NOT NULL AND regexp_matches(StockCode, '^[0-9]')
+),
+popular AS (SELECT Cluster, StockCode, count(*) AS Buyers FROM bought GROUP BY 1, 2),
+ranked AS (
+  SELECT s.CustomerID, s.Cluster, p.StockCode, p.Buyers,
+         CAST(row_number() OVER (PARTITION BY s.CustomerID ORDER BY p.Buyers DESC, p.StockCode) AS INTEGER) AS Rank
+  FROM segments s JOIN popular p ON p.Cluster = s.Cluster
+  WHERE NOT EXISTS (SELECT 1 FROM bought b WHERE b.CustomerID = s.CustomerID AND b.StockCode = p.StockCode)
+)
+SELECT CustomerID, Rank, Cluster, StockCode, Buyers FROM ranked WHERE Rank <= 3
+"""
+
+
+def recommend_products_by_segment(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """For every customer the three products most bought in its segment that it has not bought.
+
+    Codes that don't start with a digit are charges, not products.  A
+    customer with n products finds its three among the first n + 3 of its
+    segment, so the work grows with the purchases, not with customers times
+    products.
+    """
+    segments = segment_table(spark, data_dir).select("CustomerID", "Cluster")
+    products = cleaned_ledger(spark, data_dir).filter(F.col("StockCode").rlike("^[0-9]")).select("CustomerID", "StockCode")
+    bought = materialize(products.distinct().join(segments, "CustomerID"))
+    popular = bought.groupBy("Cluster", "StockCode").agg(F.count("*").alias("Buyers")).withColumn(
+        "Place", F.row_number().over(Window.partitionBy("Cluster").orderBy(F.desc("Buyers"), "StockCode"))
+    )
+    own = bought.groupBy("CustomerID").agg(F.count("*").cast("int").alias("n"))
+    places = F.sequence(F.lit(1), F.coalesce("n", F.lit(0)) + 3)
+    rank = F.row_number().over(Window.partitionBy("CustomerID").orderBy("Place")).alias("Rank")
+    return save(
+        segments.join(own, "CustomerID", "left").select("CustomerID", "Cluster", F.explode(places).alias("Place"))
+        .join(popular, ["Cluster", "Place"])
+        .join(bought.select("CustomerID", "StockCode"), ["CustomerID", "StockCode"], "left_anti")
+        .select("CustomerID", rank, "Cluster", "StockCode", "Buyers").filter("Rank <= 3"), out)

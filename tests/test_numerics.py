@@ -110,6 +110,22 @@ def test_boxcox_lambda_matches_brute_force(spark):
     assert lam == pytest.approx(-0.1323, abs=1e-4)
 
 
+@pytest.mark.parametrize("method", [BOX_COX, YEO_JOHNSON])
+def test_far_lambda_is_found(spark, method):
+    x = 100 - np.random.default_rng(4).exponential(1.0, 400)
+    logs = np.log(x) if method == BOX_COX else np.log1p(x)
+    scaled = logs - logs.mean()
+    best = _golden_max(lambda l: -np.log(np.var(np.expm1(l * scaled) / l)), 1.0, 400.0)
+    assert best > 50
+    assert fit_lambdas(frame(spark, x=x.tolist()), ["x"], method)["x"] == pytest.approx(best, abs=1e-4)
+
+
+def test_yeo_johnson_lambda_of_negative_values(spark):
+    x = -np.random.default_rng(5).lognormal(1.0, 0.7, 300)
+    lam = fit_lambdas(frame(spark, x=x.tolist()), ["x"], YEO_JOHNSON)["x"]
+    assert lam == pytest.approx(_golden_max(lambda l: _yj_llf(x, l)), abs=1e-4)
+
+
 def test_yeo_johnson_lambda_matches_brute_force(spark):
     x = np.array([-3, -1, 0, 1, 2, 5, 20], dtype=float)
     lam = fit_lambdas(frame(spark, x=x.tolist()), ["x"], YEO_JOHNSON)["x"]
