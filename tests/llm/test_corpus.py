@@ -144,6 +144,20 @@ def test_preferences(spark):
     assert same.chosen == same.rejected == []
 
 
+def test_preferences_keep_turns_with_equal_numbers(spark):
+    schema = "conv_id long, turn long, role string, text string"
+    # Invented conversations: one has a number twice, the other has no numbers.
+    chosen = [(1, 0, "user", "Hi"), (1, 0, "assistant", None), (1, 0, "assistant", "Hello"), (1, 0, "user", "Hi"), (1, 1, "assistant", "good"),
+              (2, None, "user", "b"), (2, None, "user", "a"), (2, None, None, "c")]
+    rejected = [(i, t, r, "bad" if x in ("good", "b") else x) for i, t, r, x in chosen]
+    rows = preferences.format_preferences(spark.createDataFrame(chosen, schema), spark.createDataFrame(rejected, schema))
+    turn = lambda role, text: f"<|im_start|>{role}\n{text}<|im_end|>\n"
+    assert [(r.prompt, [s.text for s in r.chosen], [s.text for s in r.rejected]) for r in rows.orderBy("conv_id").collect()] == [
+        (turn("assistant", "") + turn("assistant", "Hello") + turn("user", "Hi"), [turn("assistant", "good")], [turn("assistant", "bad")]),
+        (turn("unknown", "c") + turn("user", "a"), [turn("user", "b")], [turn("user", "bad")]),
+    ]
+
+
 def test_tokens_equal_library(spark, texts):
     from tokenizers import Tokenizer
 
