@@ -7,8 +7,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.text import ascii_lower, if_small, pick, without
-from basketry.session import work_dir
+from basketry.llm.text import ascii_lower, if_small, pick
+from basketry.session import materialize, work_dir
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 ARRIVALS = "text_sha256 string, doc_id long, file string"
@@ -91,5 +91,21 @@ def mark_copies(docs: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document for each text."""
-    return without(docs, mark_copies(docs).filter("not kept"))
+    """``docs`` with one row for each text.
+
+    Rows are told apart by ``doc_id`` and text: another text with the
+    ``doc_id`` of a copy stays, and of rows that arrived repeatedly one does.
+    """
+    copies = materialize(mark_copies(docs).filter("group_size > 1").select(
+        F.col("doc_id").alias("id"), F.xxhash64("text_sha256").alias("digest"), F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
+    ))
+    repeated = copies.filter("kept").groupBy("id", "digest").count().filter("count > 1").select("id", "digest")
+    digest = F.xxhash64(F.sha2(normalized(), 256))
+
+    def rows(how: str, keys: DataFrame) -> DataFrame:
+        keys = if_small(keys)
+        return docs.join(keys, docs["doc_id"].eqNullSafe(keys["id"]) & (digest == keys["digest"]), how)
+
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    one = rows("left_semi", repeated).groupBy("doc_id", digest).agg(F.min_by(row, F.struct("text")).alias("row")).select("row.*")
+    return rows("left_anti", copies.filter("not kept").select("id", "digest").unionAll(repeated)).unionAll(one)

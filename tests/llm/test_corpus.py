@@ -102,6 +102,14 @@ def test_exact_copies_and_second_delivery(spark, texts, tmp_path):
     assert exact_copies.mark_copies(later, str(tmp_path)).first().group_size == 3
 
 
+def test_one_row_stays_for_each_text(spark):
+    # Invented rows: one arrived three times, and two ids have a second text.
+    rows = [(1, "twice"), (1, "twice"), (1, "Twice"), (2, "copy"), (2, "alone"), (3, "copy"), (3, "other"), (None, ""), (None, None), (4, "x")]
+    left = exact_copies.drop_copies(spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, digest int"))
+    assert left.columns == ["doc_id", "text", "digest"]
+    assert sorted((r.doc_id or 0, r.text or "") for r in left.collect()) == [(0, ""), (1, "Twice"), (2, "alone"), (3, "copy"), (3, "other"), (4, "x")]
+
+
 def test_shards_are_gapless_and_smallest(spark, texts):
     rows = sharding.shard_plan(docs(spark, texts), 6).collect()
     assert len(rows) == len(texts)
