@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -11,7 +12,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.text import pick, without
+from basketry.llm.text import if_small, pick, without
 
 WORD = regex.compile(r"\w+")
 BUCKETS = 1 << 16
@@ -157,42 +158,76 @@ class Scorer:
         return self.model.score(self.table[[self.rows[w] for w in words]] if words else self.table[:0])
 
 
-def thresholds(scores: list[float], labels: list[int], langs: list[str | None]) -> dict[str, float]:
-    """For each language the threshold with the fewest errors, nearest to the usual one.
+def threshold(bins: pd.DataFrame, fitted: Counter) -> float | None:
+    """The threshold of a language with the fewest errors, nearest to the usual one.
 
-    A language needs ten labelled texts of each class.
+    ``bins`` has the least ``score`` and the numbers of ``toxic`` and ``clean``
+    documents of each range of scores.  Each class counts as much as it has
+    labels, with those of ``fitted`` (by class), whose scores say nothing.
+    There must be ten scored documents of each class.
     """
-    found = {}
-    for lang in {x for x in langs if x is not None}:
-        own = [(s, y) for s, y, x in zip(scores, labels, langs, strict=True) if x == lang]
-        if min(sum(y for _, y in own), sum(1 - y for _, y in own)) >= 10:
-            options = {THRESHOLD, *(s for s, _ in own)}
-            errors = {t: sum((s >= t) != y for s, y in own) for t in options}
-            found[lang] = min(options, key=lambda t: (errors[t], abs(t - THRESHOLD)))
-    return found
+    if min(bins["toxic"].sum(), bins["clean"].sum()) < 10:
+        return None
+    bins = bins.sort_values("score")
+    toxic, clean = (bins[c].to_numpy() * (1 + fitted[y] / bins[c].sum()) for c, y in (("toxic", 1), ("clean", 0)))
+    missed, passed = (np.concatenate([[0], np.cumsum(c)]) for c in (toxic, clean))
+    options = np.append(bins["score"], THRESHOLD)
+    errors = (missed + passed[-1] - passed)[np.searchsorted(bins["score"], options)]
+    return float(options[np.lexsort((abs(options - THRESHOLD), errors.round(6)))[0]])
+
+
+def thresholds(scored: DataFrame, fitted: Counter) -> dict[str, float]:
+    """Thresholds by language from ``lang``, ``toxic`` and ``score`` of labelled documents.
+
+    Scores are counted in narrow ranges, narrower towards 0 and 1.  ``fitted``
+    has the number of documents by (language, class) that the weights were fitted on.
+    """
+    score = F.col("score")
+    place = F.floor(256 * F.log((score + 1e-7) / (1 - score + 1e-7)))
+    bins = scored.filter("lang is not null").groupBy("lang", place, score >= THRESHOLD).agg(
+        F.min("score").alias("score"), F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
+    )
+
+    def best(own: pd.DataFrame) -> pd.DataFrame:
+        lang = own["lang"].iloc[0]
+        found = threshold(own, Counter({y: fitted[lang, y] for y in (0, 1)}))
+        return pd.DataFrame({"lang": [lang], "threshold": [found]}).dropna()
+
+    return dict(map(tuple, bins.select("lang", "score", "toxic", "clean").groupBy("lang").applyInPandas(best, "lang string, threshold double").collect()))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> tuple[TextCnn, dict[str, float]]:
-    """A classifier and its thresholds by language, from at most 1,500 labelled documents of each class.
+    """A classifier and its thresholds by language.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1, 0; null is no label).
-    ``usable`` limits the labels by a condition on ``doc_id``.  The documents
-    are those with the least hashes of their ids.  Four fifths of them fit
-    the weights and the others the thresholds.  The language sets thresholds
-    only and is no input of a score.
+    ``usable`` limits the labels by a condition on ``doc_id``.  The weights
+    are fitted on four fifths of at most 1,500 documents of each class, those
+    with the least hashes of their ids.  All other labelled documents are
+    scored and set the thresholds.  The language sets thresholds only and is
+    no input of a score.
     """
     labels = pick(labels, "doc_id", "toxic").filter(F.col("toxic").isin(0, 1))
     if usable is not None:
         labels = labels.filter(usable)
     order = F.xxhash64("doc_id")
     some = [labels.filter(F.col("toxic") == y).orderBy(order, "doc_id").limit(SAMPLE) for y in (0, 1)]
-    rows = pick(docs, "doc_id", "text", "lang").join(F.broadcast(some[0].unionAll(some[1])), "doc_id").orderBy("doc_id").collect()
-    fold = [crc32(str(r.doc_id).encode()) // 3 % 5 == 0 for r in rows]
-    fitted = [r for r, held in zip(rows, fold, strict=True) if not held]
-    model = TextCnn().fit([r.text or "" for r in fitted], [r.toxic for r in fitted])
-    scorer = Scorer(model)
-    held = [r for r, own in zip(rows, fold, strict=True) if own]
-    return model, thresholds([scorer.score(r.text or "") for r in held], [r.toxic for r in held], [r.lang for r in held])
+    docs = pick(docs, "doc_id", "text", "lang")
+    rows = docs.join(F.broadcast(some[0].unionAll(some[1])), "doc_id").orderBy("doc_id").collect()
+    rows = [r for r in rows if crc32(str(r.doc_id).encode()) // 3 % 5]
+    model = TextCnn().fit([r.text or "" for r in rows], [r.toxic for r in rows])
+    seen = docs.sparkSession.createDataFrame([(i,) for i in {r.doc_id for r in rows}], "doc_id long")
+    others = labels.join(F.broadcast(seen), "doc_id", "left_anti")
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        scorer = Scorer(sent.value)
+        for frame in frames:
+            yield frame[["lang", "toxic"]].assign(score=[scorer.score(t or "") for t in frame["text"]])
+
+    scored = docs.join(if_small(others), "doc_id").select("text", "lang", F.col("toxic").cast("long")).mapInPandas(
+        scores, "lang string, toxic long, score double"
+    )
+    return model, thresholds(scored, Counter((r.lang, r.toxic) for r in rows))
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn, by_lang: dict[str, float]) -> DataFrame:

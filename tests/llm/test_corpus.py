@@ -8,6 +8,7 @@ import re
 import string
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from basketry.llm import bpe, contamination, exact_copies, line_windows, near_copies, preferences, repeats, sharding, toxicity, url_rules
@@ -196,6 +197,21 @@ def test_toxicity_learns_a_word(spark):
     assert sum(right) >= 190
 
 
+def test_toxicity_thresholds_use_all_labels(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "SAMPLE", 50)
+    # Invented texts; a tenth of them is in a rare language.
+    rows = [(n, f"word{n % 7} " + "grumblefoo" * (n % 3 == 0), "fi" if n % 10 == 0 else "en") for n in range(900)]
+    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n, _, _ in rows], "doc_id long, toxic int")
+    assert set(toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, lang string"), labels)[1]) == {"en", "fi"}
+
+
+def test_toxicity_threshold_weighs_classes_by_their_labels():
+    bins = pd.DataFrame({"score": [0.1, 0.5, 0.8, 0.9], "toxic": [0, 4, 0, 10], "clean": [90, 0, 5, 0]})
+    assert toxicity.threshold(bins, Counter()) == 0.9
+    assert toxicity.threshold(bins, Counter({1: 14})) == 0.5
+    assert toxicity.threshold(bins.assign(toxic=[0, 0, 0, 9]), Counter()) is None
+
+
 @pytest.mark.parametrize("operator", [
     near_copies.near_copies, repeats.remove_repeats, exact_copies.mark_copies, line_windows.drop_repeated_lines,
     lambda d: sharding.shard_plan(d, 4),
