@@ -7,7 +7,7 @@ from math import ceil, log, log2
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -124,6 +124,15 @@ def links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def neighbours(keyed: DataFrame) -> DataFrame:
+    """Each ``node`` (``a``) with the smallest one (``b``) that shares a ``key`` with it.
+
+    The smallest is found within tasks first, so no task gets all nodes of a common key.
+    """
+    shared = materialize(keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("most")).filter("b < most").drop("most"))
+    return keyed.join(if_small(shared), "key").select(F.col("node").alias("a"), "b").filter("a != b").distinct()
+
+
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
 
@@ -154,9 +163,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     nodes = described.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")
     )
-    same_key = Window.partitionBy("key").orderBy("node")
-    neighbours = nodes.select("node", F.explode("keys").alias("key")).select(F.col("node").alias("a"), F.first("node").over(same_key).alias("b"))
-    pools = materialize(connected_components(neighbours.filter("a != b").distinct()))
+    pools = materialize(connected_components(neighbours(nodes.select("node", F.explode("keys").alias("key")))))
 
     blocks = pools.groupBy("root").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
     band = F.floor(F.log("size") / -log(percent / 100)).cast("int")

@@ -55,6 +55,12 @@ def test_near_copies_equal_all_pairs(spark, texts, monkeypatch, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_neighbours_of_a_common_key_are_not_sorted_in_one_task(spark):
+    found = near_copies.neighbours(spark.createDataFrame([(3, 1), (2, 1), (5, 1), (5, 2), (4, 2), (9, 3)], "node long, key long"))
+    assert sorted(map(tuple, found.collect())) == [(3, 2), (5, 2), (5, 4)]
+    assert "Window" not in found._jdf.queryExecution().toString()
+
+
 def test_contamination_equals_window_search(spark, texts):
     items = [(1, texts[-1]), (1, texts[-1]), (2, "the"), (3, None), (4, ""), (5, "7 8 9 É 10 11 12 13"), (6, texts[-8])]
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(LOWER))
