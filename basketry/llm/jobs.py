@@ -1,7 +1,7 @@
 """Named jobs over a folder of corpus tables, each ``job(spark, data_dir)``.
 
 The folder holds ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id,
-toxic), ``benchmark`` (item_id, text) as Parquet.
+toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import bpe, contamination, exact_copies, line_windows, near_copies, repeats, sharding, toxicity
+from basketry.llm import bpe, contamination, exact_copies, line_windows, near_copies, repeats, sharding, token_counts, toxicity, whitening
 from basketry.sources.lines import table_path
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
+#: Tokens that a training sequence holds.
+TOKEN_LIMIT = 4096
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +81,19 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the copy of its text that stays."""
     return exact_copies.mark_copies(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's coordinates on the 32 directions of largest variance, one row for each."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings"), 32)
+    rows = found.select("vec_id", "n", "deviation", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"), "identity_error")
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error"
+    )
+
+
+def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed one training sequence."""
+    model = token_counts.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    counted = token_counts.count_tokens(table(spark, data_dir, "documents"), model)
+    return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
