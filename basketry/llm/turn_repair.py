@@ -217,7 +217,8 @@ def learn_rules(conversations: DataFrame) -> Grammar:
         for frame in frames:
             for symbols in frame["symbols"]:
                 found.update(map("".join, pairwise(grammar.shorten(symbols))))
-        yield pd.DataFrame({"pair": list(found), "times": list(found.values())})
+        if found:
+            yield pd.DataFrame({"pair": list(found), "times": list(found.values())})
 
     for _ in range(ROUNDS):
         pairs = conversations.select("symbols").mapInPandas(count, "pair string, times long").groupBy("pair").agg(F.sum("times").alias("times"))
@@ -249,7 +250,7 @@ def plan_repairs(turns: DataFrame) -> DataFrame:
     def repair(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = {s: grammar.repair(s) for s in set(frame["symbols"])}
-            cost, audit = zip(*map(found.get, frame["symbols"]), strict=True) if len(frame) else ((), ())
+            cost, audit = zip(*map(found.get, frame["symbols"]), strict=True)
             yield frame[["conv_id", *FAULTS]].assign(cost=cost, audit=audit)
 
     schema = "conv_id string, " + ", ".join(f"{f} long" for f in FAULTS) + ", cost long, audit string"
