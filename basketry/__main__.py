@@ -13,7 +13,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ["ledger", "customers", "segmentation", "segments", "distributions", "feed"]
+PLAN_MODULES = ["ledger", "customers", "segmentation", "segments", "distributions", "feed", "products"]
 
 
 def find_job(name: str):

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import pytest
 
-from basketry.plans import customers, distributions, feed, ledger, segmentation, segments
+from basketry.plans import customers, distributions, feed, ledger, products, segmentation, segments
 from compare import assert_same, duckdb_rows
 
-MODULES = [ledger, customers, segmentation, segments, feed, distributions]
+MODULES = [ledger, customers, segmentation, segments, feed, distributions, products]
 CASES = [
     (mod, name[: -len("_SQL")].lower())
     for mod in MODULES
