@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from basketry.operators import feed as feed_ops
 from basketry.operators import outliers
 from basketry.operators.cleaning import clean_transactions
-from basketry.operators.revenue import revenue_by_country
 from basketry.operators.rfm import rfm
 from basketry.plans.common import feed, ledger, publish, save
 from basketry.plans.segmentation import KEEP, SegmentationModel, deterministic_segmentation
 from basketry.session import materialize, work_dir
 from basketry.sources.exports import parse_export_rows, read_export_rows
 from basketry.sources.lines import LINE_COLUMNS, table_path
-from basketry.streaming.feed_stream import read_messages, run_feed_ingest
+from basketry.streaming.feed_stream import hourly_revenue_by_arrival_day, read_messages, run_feed_ingest, run_sales_totals, sales_totals
 
 
 def merge_feed_into(spark: SparkSession, lines_path: str, feed_df: DataFrame) -> None:
@@ -113,16 +112,43 @@ def stream_clean_line_feed(
     return save(cleaned_feed(streamed_messages(spark, data_dir, state_dir)), out)
 
 
+def streamed_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Sales totals of the streamed feed, by customer, product, size and country.
+
+    ``state_dir`` keeps them between runs: a later run with the same folder
+    reads only files that came since.  Without it a fresh folder is used.
+    """
+    base = state_dir or work_dir(spark, "totals")
+    run_sales_totals(spark, table_path(data_dir, "line_feed"), base)
+    return sales_totals(spark, base)
+
+
 def stream_revenue_by_country(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Revenue and lines per country over the cleaned streamed feed."""
-    cleaned = cleaned_feed(streamed_messages(spark, data_dir, state_dir))
-    lines = cleaned.groupBy("Country").agg(F.count(F.lit(1)).cast("bigint").alias("Lines"))
-    return revenue_by_country(cleaned).join(lines, "Country").select("Country", "Revenue", "Lines")
+    """Revenue and lines per country over the cleaned streamed feed, from totals that are kept."""
+    return streamed_totals(spark, data_dir, state_dir).groupBy("Country").agg(
+        F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("Revenue"), F.sum("Lines").alias("Lines")
+    )
 
 
 def stream_customer_rfm(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """Customer RFM over the cleaned streamed feed alone."""
-    return rfm(cleaned_feed(streamed_messages(spark, data_dir, state_dir)), frequency_col=None)
+    """Customer RFM over the cleaned streamed feed alone, from totals that are kept."""
+    customers = streamed_totals(spark, data_dir, state_dir).groupBy("CustomerID").agg(
+        F.to_date(F.max("LastSale")).alias("Last"), F.sum("Lines").alias("Frequency"),
+        F.coalesce(F.sum("Revenue"), F.lit(0.0)).alias("MonetaryValue"),
+    )
+    latest = F.broadcast(customers.agg(F.max("Last").alias("Latest")))
+    return customers.crossJoin(latest).select(
+        "CustomerID", (F.date_diff("Latest", "Last") + 1).alias("Recency"), "Frequency", "MonetaryValue"
+    )
+
+
+def stream_hourly_revenue_watermarked(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Closed hourly windows of a stream that takes the feed day by day behind a two-hour watermark.
+
+    Unlike :func:`stream_hourly_revenue`, lateness is judged by the days that
+    came before, and each window comes out once, when it can't change any more.
+    """
+    return hourly_revenue_by_arrival_day(spark, feed(spark, data_dir), state_dir or work_dir(spark, "hourly"))
 
 
 def stream_hourly_revenue(
