@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.quantiles import exact_quantiles
-from basketry.session import spread
+from basketry.session import materialize
 
 
 def _params_frame(spark: SparkSession, group_cols: list[str], rows: list[tuple], extra: str) -> DataFrame:
@@ -163,8 +163,9 @@ def kde(df: DataFrame, group_cols: list[str], points: int = 200) -> DataFrame:
     """Gaussian kernel density on ``points`` grid points from min to max.
 
     Bandwidth ``h = stddev_samp * n^(-1/5)``; NULL densities when h = 0.
-    Each value meets the grid through an in-pipeline generator and the
-    kernel sums are grouped per grid point with partial aggregation.
+    Equal values are counted first.  Each distinct value then meets the grid through
+    an in-pipeline generator, and the kernel sums are grouped per grid point
+    with partial aggregation.
     """
     spark = df.sparkSession
     ranges = _ranges(df, group_cols)
@@ -179,12 +180,13 @@ def kde(df: DataFrame, group_cols: list[str], points: int = 200) -> DataFrame:
         rows.append((*key, float(r["lo"]), float(step), h if h else None, int(n)))
     params = _params_frame(spark, group_cols, rows, "lo DOUBLE, step DOUBLE, h DOUBLE, n BIGINT")
     grid_x = F.col("lo") + F.col("Point") * F.col("step")
-    expanded = spread(df).join(F.broadcast(params), group_cols).select(
-        *group_cols, "Value", "lo", "step", "h", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("Point")
+    values = df.groupBy(*group_cols, "Value").agg(F.count(F.lit(1)).alias("times")).repartition(df.sparkSession.sparkContext.defaultParallelism)
+    expanded = values.join(F.broadcast(params), group_cols).select(
+        *group_cols, "Value", "times", "lo", "step", "h", "n", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("Point")
     )
     z = (grid_x - F.col("Value")) / F.col("h")
     sums = expanded.groupBy(*group_cols, "Point", "lo", "step", "h", "n").agg(
-        F.sum(F.when(F.col("h").isNotNull(), F.exp(-0.5 * z * z))).alias("k")
+        F.sum(F.when(F.col("h").isNotNull(), F.col("times") * F.exp(-0.5 * z * z))).alias("k")
     )
     density = F.col("k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi)))
     return sums.select(
@@ -263,6 +265,4 @@ def compare_transforms(df: DataFrame, cols: list[str], key: str = "CustomerID")
     values = parts[0]
     for p in parts[1:]:
         values = values.unionByName(p)
-    from basketry.session import materialize
-
     return normal_fit(materialize(values.filter(F.col("Value").isNotNull())), ["Transform", "Feature"])

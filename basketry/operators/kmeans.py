@@ -26,9 +26,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Points on which the centres of :func:`fit_each` start.
+START_SAMPLE = 10_000
 
 
 def squared_distance(cols: list[str], centre: list[float]) -> Column:
@@ -155,6 +158,50 @@ def fit_mllib(
     return KMeansResult(cols, centres)
 
 
+def sample_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """``k`` centres for ``sample``: spread-out points (k-means++), then Lloyd steps until they rest."""
+    random = np.random.default_rng(seed)
+    centres = sample[[random.integers(len(sample))]]
+    while len(centres) < k:
+        far = np.square(sample[:, None] - centres).sum(axis=2).min(axis=1)
+        if not far.any():
+            return np.concatenate([centres, centres[[0] * (k - len(centres))]])
+        centres = np.concatenate([centres, sample[[random.choice(len(sample), p=far / far.sum())]]])
+    while True:
+        label = np.square(sample[:, None] - centres).sum(axis=2).argmin(axis=1)
+        new = np.stack([sample[label == i].mean(axis=0) if (label == i).any() else c for i, c in enumerate(centres)])
+        if np.allclose(new, centres, rtol=0, atol=1e-9):
+            return new
+        centres = new
+
+
+def fit_each(points: DataFrame, cols: list[str], ks: list[int], seed: int = 97) -> dict[int, tuple[KMeansResult, float]]:
+    """k-means for every number of centres in ``ks`` together, with its inertia.
+
+    The centres start where they rest on a sample of at most ``START_SAMPLE``
+    points.  Each pass over all points then moves the centres of every ``k``
+    at once, until each is the mean of its points.
+    """
+    sample = points.select(*cols).orderBy(F.xxhash64(*cols), *cols).limit(START_SAMPLE).collect()
+    if not sample:
+        return {k: (KMeansResult(cols, []), 0.0) for k in ks}
+    start = np.array([[float(v) for v in r] for r in sample])
+    moving, found = {k: sample_centres(start, k, seed).tolist() for k in ks}, {}
+    while moving:
+        labels = [F.struct(F.lit(k).alias("k"), *[c.alias(n) for c, n in zip(nearest(cols, moving[k]), ("own", "d2"))]) for k in moving]
+        rows = points.select(*cols, F.inline(F.array(*labels))).groupBy("k", "own").agg(
+            F.sum("d2").alias("d2"), F.array(*[F.avg(c) for c in cols]).alias("mean")
+        ).collect()
+        for k, centres in list(moving.items()):
+            own = [r for r in rows if r.k == k]
+            moving[k] = [list(c) for c in centres]
+            for r in own:
+                moving[k][r.own] = r["mean"]
+            if np.allclose(moving[k], centres, rtol=0, atol=1e-9):
+                found[k] = KMeansResult(cols, moving.pop(k)), sum(r.d2 for r in own)
+    return found
+
+
 def fit(points: DataFrame, cols: list[str], k: int, mode: str = "mllib", seed: int = 97, steps: int = 5, key: str = "CustomerID") -> KMeansResult:
     """Fit k-means in ``mode`` (``mllib`` or ``deterministic``)."""
     if mode == "mllib":

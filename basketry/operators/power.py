@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.transforms import TRANSFORMS, boxcox_expr, yeojohnson_expr, zscore_expr
-from basketry.session import spread
+from basketry.session import materialize
 
 BOX_COX = "box-cox"
 YEO_JOHNSON = "yeo-johnson"
@@ -84,21 +84,28 @@ def _log_shift(method: str, stats: dict) -> float:
     return abs(stats["s"]) / stats["n"] if method == YEO_JOHNSON else stats["s"] / stats["n"]
 
 
-def _score(df: DataFrame, method: str, grids: dict[str, list[float]], stats: dict[str, dict]) -> dict[str, list]:
-    """Log-likelihood of every candidate lambda of every column, in one pass.
+def _distinct_values(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Each column's distinct values (``__f``, ``__x``) and how often they occur (``__n``), spread over all cores."""
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).unpivot([], cols, "__f", "__x")
+    counted = long.filter("__x is not null").groupBy("__f", "__x").agg(F.count(F.lit(1)).alias("__n"))
+    return materialize(counted.repartition(df.sparkSession.sparkContext.defaultParallelism))
+
+
+def _score(values: DataFrame, method: str, grids: dict[str, list[float]], stats: dict[str, dict]) -> dict[str, list]:
+    """Log-likelihood of every candidate lambda of every column, in one pass over the distinct values.
 
     Each value is paired with its column's candidates by a generator inside
-    the scan's pipeline (no join), and one ``var_pop`` per (column,
-    candidate) group is computed with partial aggregation, so each task
-    sends only one small buffer per candidate to the final merge.
+    the scan's pipeline (no join), and the weighted sums per (column, candidate)
+    are partially aggregated, so each task sends only one small buffer per
+    candidate to the final merge.  The logarithms are shifted to a mean of zero, so
+    the sums of squares lose no precision.
     """
     cols = list(grids)
-    long = spread(df.select(*[F.col(c).cast("double").alias(c) for c in cols])).unpivot([], cols, "__f", "__x")
     grid_of = None
     for c in cols:
         arr = F.array(*[F.lit(float(v)) for v in grids[c]])
         grid_of = F.when(F.col("__f") == c, arr) if grid_of is None else grid_of.when(F.col("__f") == c, arr)
-    pairs = long.filter(F.col("__x").isNotNull()).select("__f", "__x", F.posexplode(grid_of).alias("__i", "__l"))
+    pairs = values.filter(F.col("__f").isin(cols)).select("__f", "__x", "__n", F.posexplode(grid_of).alias("__i", "__l"))
     lam, x = F.col("__l"), F.col("__x")
     shifts = {c: _log_shift(method, stats[c]) for c in cols}
     shift = F.coalesce(*[F.when(F.col("__f") == c, F.lit(m)) for c, m in shifts.items()])
@@ -110,8 +117,11 @@ def _score(df: DataFrame, method: str, grids: dict[str, list[float]], stats: dic
         y = F.when(x > 0, raised(F.log(x) - shift, lam))
     else:
         y = F.when(x >= 0, raised(F.log1p(x) - shift, lam)).otherwise(-raised(F.log1p(-x) - shift, 2 - lam))
-    rows = pairs.groupBy("__f", "__i").agg(F.var_pop(y).alias("__v")).collect()
-    var_of = {(r["__f"], r["__i"]): r["__v"] for r in rows}
+    weight = F.when(y.isNotNull(), F.col("__n"))
+    rows = pairs.groupBy("__f", "__i").agg(
+        F.sum(weight).alias("n"), F.sum(weight * y).alias("s"), F.sum(weight * y * y).alias("ss")
+    ).collect()
+    var_of = {(r["__f"], r["__i"]): r["ss"] / r["n"] - (r["s"] / r["n"]) ** 2 for r in rows if r["n"]}
     out: dict[str, list] = {c: [] for c in cols}
     for c in cols:
         n, s = stats[c]["n"], stats[c]["s"]
@@ -156,8 +166,9 @@ def fit_lambdas(df: DataFrame, cols: list[str], method: str, mode: str = "search
             active.append(c)
     if not active:
         return lambdas
+    values = _distinct_values(df, active)
     if mode == "grid":
-        scored = _score(df, method, {c: FIXED_GRID for c in active}, stats)
+        scored = _score(values, method, {c: FIXED_GRID for c in active}, stats)
         for c in active:
             lambdas[c] = _best(scored[c])
         return lambdas
@@ -169,7 +180,7 @@ def fit_lambdas(df: DataFrame, cols: list[str], method: str, mode: str = "search
     open_ended = active
     while open_ended:
         grids = {c: [round(centre[c] + k * step[c], 10) for k in range(-half, half + 1)] for c in open_ended}
-        scored = _score(df, method, grids, stats)
+        scored = _score(values, method, grids, stats)
         for c in open_ended:
             if not any(math.isfinite(llf) for _, llf in scored[c]):
                 raise ValueError(f"no power fits {c}: its values are too far apart or too close together")
@@ -179,7 +190,7 @@ def fit_lambdas(df: DataFrame, cols: list[str], method: str, mode: str = "search
     # Each pass scores 21 points around the best at a tenth of the step.
     while coarse := [c for c in active if step[c] > 1e-5 * (1 + 1e-9)]:
         step |= {c: max(step[c] / 10, 1e-5) for c in coarse}
-        scored = _score(df, method, {c: [centre[c] + k * step[c] for k in range(-10, 11)] for c in coarse}, stats)
+        scored = _score(values, method, {c: [centre[c] + k * step[c] for k in range(-10, 11)] for c in coarse}, stats)
         centre |= {c: _best(scored[c]) for c in coarse}
     return lambdas | centre
 

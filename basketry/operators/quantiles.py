@@ -1,51 +1,59 @@
 """Exact and approximate quantiles without gathering a column in one task.
 
 Exact quantiles use linear interpolation at position ``p * (n - 1)`` of the
-sorted values (the NumPy default).  Spark's exact ``percentile`` aggregate
-merges every distinct value of a group into one buffer, which does not hold
-for very large tables.  Instead the order statistics are found in three
-distributed passes:
-
-1. ``count`` per group;
-2. ``percentile_approx`` at ``p`` and at ``p`` plus and minus a margin,
-   with an accuracy chosen from ``n`` so the bracket holds few values;
-3. per bracket: the number of values below it, the multiplicity of each
-   end, and the values strictly inside it.
-
-Only the inside values reach the driver, and their number is bounded by
-the rank error of the sketch, not by ``n``.  The bracket is verified from
-the exact counts; if it misses the wanted rank it is widened and the pass
-repeated.  The results are exact order statistics, interpolated as NumPy
-does.
-
-Groups known (from pass 1) to hold at most ``GATHER_LIMIT`` values take a
-shortcut: Spark's exact ``percentile`` in one pass, whose buffer is then
-bounded by that limit.
+sorted values (the NumPy default).  Spark's exact ``percentile`` aggregate merges
+every distinct value of a group into one buffer, which does not hold for very
+large tables.  Instead the wanted order statistics are selected by counting:
+
+1. a sketch proposes some values of the column as pivots;
+2. one pass counts the values at and between the pivots, and takes the least and
+   the largest of each range;
+3. a rank that falls on a pivot or on an end of a range is found; any other is
+   sought the same way inside its range.
+
+A range never holds its pivots, so every round has fewer values left and the
+search ends whatever the sketch proposes.  Small tables need one round.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values strictly inside a bracket that may be gathered for one quantile.
-MAX_BRACKET_VALUES = 200_000
+# Accuracy of the sketch that proposes pivots, and their number in later rounds.
+ACCURACY = 10_000
+PIVOTS = 200
 
-# Largest group whose values may be merged in one aggregation buffer.
-GATHER_LIMIT = 1_000_000
 
+def _same(group_cols: list[str], key: tuple) -> Column:
+    """Whether a row belongs to the group ``key``."""
+    return reduce(Column.__and__, [F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(group_cols, key)], F.lit(True))
 
-def _accuracy(n: int) -> int:
-    return int(min(max(10_000, math.ceil(8.0 * n / MAX_BRACKET_VALUES)), 2**31 - 1))
 
+def _propose(data: DataFrame, by: list[str], probs: list[float]) -> dict[tuple, tuple[int, list[float]]]:
+    """Number of values and pivots near ``probs``, for each group."""
+    sketch = F.percentile_approx("__v", F.array(*[F.lit(p) for p in probs]), ACCURACY)
+    rows = data.groupBy(*by).agg(F.count("__v").alias("__n"), sketch.alias("__q")).collect()
+    return {tuple(r[c] for c in by): (r["__n"], sorted(set(r["__q"] or []))) for r in rows}
 
-def _group_filter(group_cols: list[str], key: tuple):
-    cond = F.lit(True)
-    for c, v in zip(group_cols, key):
-        cond = cond & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
-    return cond
+
+def _count(data: DataFrame, pivots: list[list[float]]) -> list[list[tuple[int, int, float, float]]]:
+    """Values at and between the ``pivots`` of each range ``__r``: place, number, least and largest, in order.
+
+    A pivot has an odd place, the values between two pivots an even one.
+    """
+    own = F.array(*[F.array(*[F.lit(float(v)) for v in p]) for p in pivots])[F.col("__r")]
+    below = F.size(F.filter(own, lambda p: p < F.col("__v"))) + F.size(F.filter(own, lambda p: p <= F.col("__v")))
+    rows = data.groupBy("__r", below.alias("__b")).agg(F.count("__v").alias("n"), F.min("__v").alias("lo"), F.max("__v").alias("hi"))
+    found: list[list] = [[] for _ in pivots]
+    for r in sorted(rows.collect(), key=lambda r: r["__b"]):
+        found[r["__r"]].append((r["__b"], r["n"], r["lo"], r["hi"]))
+    return found
 
 
 def exact_quantiles(
@@ -58,111 +66,48 @@ def exact_quantiles(
 
     Returns ``{group key tuple: {"n": count, "q": [one value per prob]}}``;
     NULL values are ignored and a group without values gets ``None``
-    quantiles.  The number of groups must be small (they are planned as
-    separate aggregate expressions).
+    quantiles.  The number of groups must be small (their pivots are part of
+    the plan).
     """
     group_cols = group_cols or []
-    data = df.select(*group_cols, F.col(value).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+    data = df.select(*group_cols, F.col(value).cast("double").alias("__v"))
     if group_cols:
-        counts = data.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("__n")).collect()
-        groups = {tuple(r[c] for c in group_cols): int(r["__n"]) for r in counts}
-    else:
-        groups = {(): int(data.count())}
-    result = {key: {"n": n, "q": [None] * len(probs)} for key, n in groups.items()}
-    small = [key for key, n in groups.items() if 0 < n <= GATHER_LIMIT]
-    if small:
-        aggs = [
-            F.percentile(F.when(_group_filter(group_cols, key), F.col("__v")), [float(p) for p in probs]).alias(f"s{i}")
-            for i, key in enumerate(small)
-        ]
-        row = data.agg(*aggs).first()
-        for i, key in enumerate(small):
-            result[key]["q"] = [float(v) for v in row[f"s{i}"]]
-    pending = {(key, i) for key, n in groups.items() if n > GATHER_LIMIT for i in range(len(probs))}
-    margin_units = 3.0
-    while pending:
-        keys = sorted({k for k, _ in pending}, key=repr)
-        acc = _accuracy(max(groups[k] for k in keys))
-        margin = margin_units / acc
-        # Pass 2: brackets from the sketch.
-        sketch_aggs = []
-        plan = []
-        for gi, key in enumerate(keys):
-            idx = sorted(i for k, i in pending if k == key)
-            ps = []
-            for i in idx:
-                ps += [max(0.0, probs[i] - margin), min(1.0, probs[i] + margin)]
-            cond = _group_filter(group_cols, key)
-            sketch_aggs.append(
-                F.percentile_approx(F.when(cond, F.col("__v")), F.array(*[F.lit(p) for p in ps]), acc).alias(f"g{gi}")
-            )
-            plan.append((key, idx))
-        sketch = data.agg(*sketch_aggs).first()
-        # Pass 3: exact counts around each bracket and the values inside it.
-        count_aggs = []
-        brackets = []
-        for gi, (key, idx) in enumerate(plan):
-            approx = sketch[f"g{gi}"]
-            cond = _group_filter(group_cols, key)
-            for j, i in enumerate(idx):
-                lo, hi = float(approx[2 * j]), float(approx[2 * j + 1])
-                tag = f"b{gi}_{j}"
-                v = F.col("__v")
-                count_aggs += [
-                    F.count_if(cond & (v < lo)).alias(f"{tag}_below"),
-                    F.count_if(cond & (v == lo)).alias(f"{tag}_lo"),
-                    F.count_if(cond & (v == hi)).alias(f"{tag}_hi"),
-                    F.count_if(cond & (v > lo) & (v < hi)).alias(f"{tag}_in"),
-                ]
-                brackets.append((tag, key, i, lo, hi))
-        counts_row = data.agg(*count_aggs).first()
-        inside_aggs = []
-        for tag, key, i, lo, hi in brackets:
-            n_in = counts_row[f"{tag}_in"]
-            if n_in > MAX_BRACKET_VALUES:
-                continue
-            cond = _group_filter(group_cols, key) & (F.col("__v") > lo) & (F.col("__v") < hi)
-            inside_aggs.append(F.collect_list(F.when(cond, F.col("__v"))).alias(tag))
-        inside_row = data.agg(*inside_aggs).first() if inside_aggs else None
-        still = set()
-        for tag, key, i, lo, hi in brackets:
-            n = groups[key]
-            below = counts_row[f"{tag}_below"]
-            c_lo = counts_row[f"{tag}_lo"]
-            c_hi = counts_row[f"{tag}_hi"] if hi != lo else 0
-            if counts_row[f"{tag}_in"] > MAX_BRACKET_VALUES:
-                still.add((key, i))
-                continue
-            inside = sorted(inside_row[tag]) if inside_row is not None else []
-            pos = probs[i] * (n - 1)
-            k0 = int(math.floor(pos))
-            k1 = min(k0 + 1, n - 1)
-
-            def pick(k):
-                r = k - below
-                if r < 0:
-                    return None
-                if r < c_lo:
-                    return lo
-                r -= c_lo
-                if r < len(inside):
-                    return inside[r]
-                r -= len(inside)
-                if r < c_hi:
-                    return hi
-                return None
-
-            a, b = pick(k0), pick(k1)
-            if a is None or b is None:
-                still.add((key, i))
-                continue
-            frac = pos - k0
-            result[key]["q"][i] = a + frac * (b - a) if frac else a
-        if still == pending:
-            margin_units *= 8.0
-        pending = still
-        if margin_units > 1e6:
-            raise RuntimeError("quantile bracket did not converge")
+        data = data.filter("__v is not null")
+    near = {min(max(p + d / ACCURACY, 0.0), 1.0) for p in probs for d in (-2, 0, 2)}
+    groups = _propose(data, group_cols, sorted(near))
+    ranks = {key: {min(math.floor(p * (n - 1)) + up, n - 1) for p in probs for up in (0, 1)} for key, (n, _) in groups.items() if n}
+    found: dict[tuple, dict[int, float]] = {key: {} for key in ranks}
+    # Ranges still to search: group, condition, number of values below it, its wanted ranks and its pivots.
+    ranges = [(key, _same(group_cols, key), 0, sorted(ranks[key]), groups[key][1]) for key in ranks]
+    data = data.filter("__v is not null")
+    while ranges:
+        place = F.coalesce(*[F.when(inside, F.lit(i)) for i, (_, inside, *_) in enumerate(ranges)])
+        placed = data.select("__v", place.alias("__r")).filter("__r is not null")
+        if any(not pivots for *_, pivots in ranges):
+            proposed = _propose(placed, ["__r"], [i / PIVOTS for i in range(1, PIVOTS)])
+            ranges = [(*r[:4], proposed[(i,)][1]) for i, r in enumerate(ranges)]
+        further = []
+        for (key, inside, below, wanted, pivots), counted in zip(ranges, _count(placed, [r[4] for r in ranges])):
+            ends = [below + n for n in accumulate(n for _, n, _, _ in counted)]
+            left: dict[int, list[int]] = {}
+            for rank in wanted:
+                at = bisect_right(ends, rank)
+                _, n, lo, hi = counted[at]
+                if lo == hi or rank in (ends[at] - n, ends[at] - 1):
+                    found[key][rank] = lo if rank == ends[at] - n else hi
+                else:
+                    left.setdefault(at, []).append(rank)
+            for at, some in left.items():
+                _, n, lo, hi = counted[at]
+                further.append((key, inside & (F.col("__v") >= lo) & (F.col("__v") <= hi), ends[at] - n, some, []))
+        ranges = further
+    result = {key: {"n": n, "q": [None] * len(probs)} for key, (n, _) in groups.items()}
+    for key, values in found.items():
+        n = groups[key][0]
+        for i, p in enumerate(probs):
+            rank, part = int(p * (n - 1)), p * (n - 1) % 1
+            low, high = values[rank], values[min(rank + 1, n - 1)]
+            result[key]["q"][i] = low + part * (high - low) if part else low
     return result
 
 

@@ -148,17 +148,11 @@ def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elbow_curve(customers: DataFrame, preset: str, ks: list[int], seed: int = 97) -> list[tuple[int, float]]:
-    """Inertia per k on a preset's features (features fitted once)."""
+    """Inertia per k on a preset's features; the features are fitted once, and all k together."""
     features = preprocess(customers, preset)
-    cols = list(features.features)
     points = materialize(features.transform(customers, keep=["CustomerID"]))
-
-    def task(k):
-        if k == 1:
-            return lambda: (1, kmeans.total_variance_inertia(points, cols))
-        return lambda: (k, kmeans.fit_mllib(points, cols, k, seed).inertia(points))
-
-    return run_concurrently([task(k) for k in ks])
+    fits = kmeans.fit_each(points, list(features.features), ks, seed)
+    return [(k, fits[k][1]) for k in ks]
 
 
 def elbow_curve_boxcox_cbrt(spark: SparkSession, data_dir: str) -> DataFrame:

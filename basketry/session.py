@@ -63,17 +63,3 @@ def run_concurrently(tasks: list, max_workers: int = 4) -> list:
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
-
-    Small tables (customer tables after an aggregation are often coalesced
-    into one partition) feed row-multiplying steps such as candidate grids;
-    spreading them first lets every core share the expanded work.  Tables
-    that already have enough partitions are returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

@@ -30,19 +30,28 @@ def test_exact_quantiles_match_numpy(spark):
     assert got == pytest.approx(np.quantile(vals, probs).tolist(), rel=1e-12)
 
 
-def test_bracketed_quantiles_match_numpy(spark, monkeypatch):
+def test_quantiles_match_numpy_whatever_the_sketch_proposes(spark, monkeypatch):
     import basketry.operators.quantiles as qmod
 
-    monkeypatch.setattr(qmod, "GATHER_LIMIT", 0)
-    monkeypatch.setattr(qmod, "MAX_BRACKET_VALUES", 50)
     rng = np.random.default_rng(11)
-    vals = np.concatenate([rng.normal(0, 1, 4000), np.full(1500, 0.25)])
-    rows = [("x", float(v)) for v in vals] + [("y", float(v)) for v in range(7)]
+    vals = np.concatenate([rng.normal(0, 1, 4000), np.full(1500, 0.25), [1e300, -1e300]])
+    rows = [("x", float(v)) for v in vals] + [("y", float(v)) for v in range(7)] + [(None, 3.0), (None, None), ("z", None)]
     df = spark.createDataFrame(rows, "g STRING, Value DOUBLE")
     probs = [0.25, 0.5, 0.75]
+    propose, rounds = qmod._propose, []
+
+    def poor(data, by, wanted):
+        """The right counts, but only the least value as a pivot in the first round, and few later."""
+        rounds.append(by)
+        found = propose(data, by, [0.0] if by == ["g"] else wanted[::60])
+        return found
+
+    monkeypatch.setattr(qmod, "_propose", poor)
     q = qmod.exact_quantiles(df, "Value", probs, ["g"])
+    assert len(rounds) > 3
     assert q[("x",)]["q"] == pytest.approx(np.quantile(vals, probs).tolist(), rel=1e-12)
     assert q[("y",)]["q"] == pytest.approx(np.quantile(np.arange(7.0), probs).tolist())
+    assert q[(None,)] == {"n": 1, "q": [3.0] * 3}
 
 
 def test_grouped_exact_quantiles_with_ties(spark):
@@ -319,3 +328,26 @@ def test_mllib_segments_satisfy_kmeans_laws(spark, sf_small):
         assert x[pdf["Cluster"].to_numpy() == k].mean(0) == pytest.approx(centres[k], abs=1e-6)
     means = pdf.groupby("Cluster")["MonetaryValue"].mean().to_numpy()
     assert (np.diff(means) > 0).all()
+
+
+def test_k_means_of_every_k_rest_together(spark):
+    rng = np.random.default_rng(8)
+    points = np.concatenate([rng.normal(m, 0.3, (400, 2)) for m in (0, 5, 9)])
+    df = frame(spark, a=points[:, 0].tolist(), b=points[:, 1].tolist())
+    fits = kmeans.fit_each(df, ["a", "b"], [1, 2, 3, 5])
+    assert fits[1][1] == pytest.approx(1200 * points.var(axis=0).sum())
+    for k, (fit, inertia) in fits.items():
+        far = np.square(points[:, None] - np.array(fit.centres)).sum(axis=2)
+        assert inertia == pytest.approx(far.min(axis=1).sum())
+        for i, centre in enumerate(fit.centres):
+            assert centre == pytest.approx(points[far.argmin(axis=1) == i].mean(axis=0), abs=1e-6)
+    assert fits[3][1] == pytest.approx(sum(400 * p.var(axis=0).sum() for p in np.split(points, 3)))
+
+
+def test_k_means_of_a_large_table_start_on_a_sample(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "START_SAMPLE", 20)
+    values = np.random.default_rng(9).lognormal(0, 1, 2000)
+    fit, inertia = kmeans.fit_each(frame(spark, a=values.tolist()), ["a"], [4])[4]
+    far = np.square(values[:, None] - np.array(fit.centres)[:, 0])
+    assert [c[0] for c in fit.centres] == pytest.approx([values[far.argmin(axis=1) == i].mean() for i in range(4)], abs=1e-6)
+    assert kmeans.fit_each(frame(spark, a=[1.0, 1.0]), ["a"], [3])[3][1] == 0
