@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,22 +40,21 @@ def save(df: DataFrame, out: str | None) -> DataFrame:
 
 
 def publish(df: DataFrame, base: str) -> DataFrame:
-    """Add ``df`` to the table at ``base`` as a new version, in one write job.
+    """Replace the table at ``base`` by ``df`` as one change.
 
-    Versions are partitions (``version=<n>``) of one Parquet table.  A new
-    version becomes visible only when its write job commits, so readers of
-    :func:`latest` see either the previous complete version or the new
-    complete one, never a mix; earlier versions stay readable.
+    The rows are first written in full to a folder of their own.  Then one small
+    file that names this version appears under ``_published``.  Readers of
+    :func:`latest` follow the newest of these pointers, so they see the whole old
+    table or the whole new one; earlier versions stay readable.
     """
-    import time
-
     version = time.time_ns()
-    df.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(base)
+    df.write.parquet(f"{base}/version={version}")
+    pointer = df.sparkSession.createDataFrame([(version,)], "version bigint")
+    pointer.coalesce(1).write.mode("append").parquet(f"{base}/_published")
     return latest(df.sparkSession, base)
 
 
 def latest(spark: SparkSession, base: str) -> DataFrame:
-    """The newest complete version of a table written with :func:`publish`."""
-    table = spark.read.parquet(base)
-    newest = table.agg(F.max("version")).first()[0]
-    return table.filter(F.col("version") == newest).drop("version")
+    """The newest version of a table written with :func:`publish`."""
+    newest = spark.read.parquet(f"{base}/_published").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{base}/version={newest}")

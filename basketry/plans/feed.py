@@ -18,7 +18,7 @@ from basketry.operators.rfm import rfm
 from basketry.plans.common import feed, ledger, publish, save
 from basketry.plans.segmentation import KEEP, SegmentationModel, deterministic_segmentation
 from basketry.session import materialize, work_dir
-from basketry.sources.exports import parse_export_rows, read_export_rows
+from basketry.sources.exports import ingest_exports, parse_export_rows, read_export_rows
 from basketry.sources.lines import LINE_COLUMNS, table_path
 from basketry.streaming.feed_stream import hourly_revenue_by_arrival_day, read_messages, run_feed_ingest, run_sales_totals, sales_totals
 
@@ -58,13 +58,12 @@ def refreshed_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_rfm_after_feed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Customer RFM after merging the feed into the ledger.
+    """Customer RFM after merging the feed into the ledger, published as one change.
 
-    With ``out`` the result becomes the newest version of that customer
-    table in one committed write (see :func:`basketry.plans.common.publish`).
+    ``out`` is the customer table that other jobs read with
+    :func:`basketry.plans.common.latest`; without it a new table is made.
     """
-    result = refreshed_rfm(spark, data_dir)
-    return result if out is None else publish(result, out)
+    return publish(refreshed_rfm(spark, data_dir), out or work_dir(spark, "customers"))
 
 
 def resegment_after_feed(
@@ -165,12 +164,15 @@ def stream_hourly_revenue(
     return feed_ops.hourly_revenue(kept)
 
 
-def score_feed_customers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def score_feed_customers(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, out: str | None = None
+) -> DataFrame:
     """Label feed customers with the segmentation learned on the ledger.
 
     With ``model_path`` the saved model is loaded; otherwise it is fitted on
     the ledger, saved to a new folder and loaded back, so scoring always
-    uses the stored model and never refits on the feed.
+    uses the stored model and never refits on the feed.  The scored table is
+    written to ``out``, or to a new folder.
     """
     if model_path is None:
         from basketry.plans.customers import inlier_table
@@ -181,15 +183,27 @@ def score_feed_customers(spark: SparkSession, data_dir: str, model_path: str | N
         model.save(spark, model_path)
     model = SegmentationModel.load(spark, model_path)
     customers = stream_customer_rfm(spark, data_dir)
-    return model.score(customers)
+    return save(model.score(customers), out or work_dir(spark, "scored"))
 
 
-def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid export lines parsed into the line schema, with source file and line."""
+def valid_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid export lines in the line schema, with source file and line."""
     good, _ = parse_export_rows(read_export_rows(spark, table_path(data_dir, "export_rows")))
     return good
 
 
+def ingest_export_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The table of valid export lines after taking up the export files.
+
+    Valid lines are added to ``{out}/lines`` and the others, with their raw text, to
+    ``{out}/quarantine``; lines that are already there are skipped, so a rerun
+    adds nothing.  Without ``out`` a new folder is used.
+    """
+    base = out or work_dir(spark, "exports")
+    ingest_exports(read_export_rows(spark, table_path(data_dir, "export_rows")), f"{base}/lines", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/lines")
+
+
 def quarantined_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export lines that failed validation, with file, line number and raw text."""
     _, bad = parse_export_rows(read_export_rows(spark, table_path(data_dir, "export_rows")))
@@ -198,7 +212,7 @@ def quarantined_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_rfm_all_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer RFM over ledger, valid export lines and deduplicated feed together."""
-    exports = ingest_export_files(spark, data_dir).select(*LINE_COLUMNS)
+    exports = valid_export_lines(spark, data_dir).select(*LINE_COLUMNS)
     msgs = feed_ops.messages(feed(spark, data_dir)).select(*LINE_COLUMNS)
     lines = ledger(spark, data_dir).select(*LINE_COLUMNS).unionByName(exports).unionByName(msgs)
     return rfm(clean_transactions(lines))

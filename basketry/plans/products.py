@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import feed as feed_ops
 from basketry.operators import products
 from basketry.plans.common import cleaned_ledger, feed, ledger, save
-from basketry.plans.feed import FEED_MESSAGES_CTE, INGEST_EXPORT_FILES_SQL, ingest_export_files
+from basketry.plans.feed import FEED_MESSAGES_CTE, INGEST_EXPORT_FILES_SQL, valid_export_lines
 from basketry.sources.lines import LINE_COLUMNS
 
 
@@ -18,7 +18,7 @@ def product_association_rules(spark: SparkSession, data_dir: str, out: str | Non
 
 def product_catalog(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Name, price and selling period of each product over the ledger, the export files and the feed."""
-    exports = ingest_export_files(spark, data_dir).select(*LINE_COLUMNS)
+    exports = valid_export_lines(spark, data_dir).select(*LINE_COLUMNS)
     messages = feed_ops.messages(feed(spark, data_dir)).select(*LINE_COLUMNS)
     lines = ledger(spark, data_dir).select(*LINE_COLUMNS).unionByName(exports).unionByName(messages)
     return save(products.catalog(lines), out)

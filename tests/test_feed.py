@@ -147,6 +147,16 @@ def test_stream_jobs_resume_from_state_dir(spark):
     assert totals == {"UK": 3}
 
 
+def test_jobs_write_their_tables_once(spark, sf_small, tmp_path):
+    out = str(tmp_path)
+    first = feed_plans.ingest_export_files(spark, sf_small, out).count()
+    assert feed_plans.ingest_export_files(spark, sf_small, out).count() == first > 0
+    bad = feed_plans.quarantined_export_lines(spark, sf_small).count()
+    assert spark.read.parquet(f"{out}/quarantine").count() == bad > 0
+    scored = feed_plans.score_feed_customers(spark, sf_small, out=f"{out}/scored").count()
+    assert spark.read.parquet(f"{out}/scored").count() == scored > 0
+
+
 def test_published_versions(spark):
     from basketry.plans.common import latest, publish
 
