@@ -18,7 +18,7 @@ from basketry.llm.text import pick
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct words whose ids a process remembers (some 250 bytes each).
-MEMO = 1_000_000
+MEMO = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -200,6 +200,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
             for some in batched(zip(frame["doc_id"], frame["text"], strict=True), 256):
                 ids = [np.fromiter((i for group in code.encode(text or "") for i in group), np.int32) for _, text in some]
                 yield pd.DataFrame({"doc_id": [d for d, _ in some], "n_tokens": [len(i) for i in ids], "ids": ids})
+        code.memo.clear()
 
     return pick(docs, "doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids array<int>")
 
@@ -226,6 +227,7 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
                     decoded.update(part.encode())
                 rows.append((doc_id, len(ids), sha256(",".join(ids).encode()).hexdigest(), decoded.hexdigest()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        code.memo.clear()
 
     return pick(docs, "doc_id", "text").mapInPandas(
         digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"

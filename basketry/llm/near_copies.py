@@ -17,7 +17,7 @@ from basketry.session import materialize
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Distinct words whose hashes a process remembers.
-MEMO = 1_000_000
+MEMO = 150_000
 #: Documents on one side of a tile.
 TILE = 500
 #: Bits of a document's signature.
@@ -158,6 +158,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 node = xxh3_64_intdigest(own.tobytes()) - 2**63 if len(own) else None
                 rows.append((doc_id, len(own), node, keys(own, percent) if len(own) else None))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "keys"]).astype({"node": "Int64"})
+        HASHES.clear()
 
     described = materialize(docs.mapInPandas(describe, "doc_id long, n_shingles long, node long, keys array<long>"))
     nodes = described.filter("node is not null").groupBy("node").agg(
@@ -178,6 +179,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "grams": [shingles(t, n).tobytes() for t in frame["text"]]})
+        HASHES.clear()
 
     wanted = if_small(members.select("doc_id").distinct())
     grams = docs.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "doc_id long, grams binary")

@@ -9,7 +9,7 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.text import if_small, pick, without
@@ -24,8 +24,10 @@ SAMPLE = 1500
 EPOCHS = 5
 #: Score from which a document counts as toxic where no language has its own threshold.
 THRESHOLD = 0.7
+#: Weight of the words' class shares at the start of a fit.
+PRIOR = 0.35
 #: Distinct words whose projections a task keeps (some 300 bytes each).
-MEMO = 400_000
+MEMO = 150_000
 
 
 class TextCnn:
@@ -79,14 +81,36 @@ class TextCnn:
         pooled = np.maximum(self.pool(rows)[0] + self.bias, 0)
         return float(1 / (1 + np.exp(-np.clip(pooled @ self.output + self.offset, -30, 30))))
 
+    def start(self, texts: list[np.ndarray], labels: list[int]) -> None:
+        """Let the first filter respond to the word that is most typical of toxic texts.
+
+        ``texts`` holds the hashed features of each.  The first place of an
+        embedding starts at the log-odds of the classes given the feature, so
+        even a few toxic texts show the network where to look.
+        """
+        toxic, counts = np.array(labels), np.zeros((2, BUCKETS))
+        for text, label in zip(texts, labels, strict=True):
+            counts[label, text] += 1
+        shares = (counts + 0.5) / (np.bincount(toxic, minlength=2)[:, None] + 1)
+        self.embedding[:, 0] = np.where(counts.any(axis=0), PRIOR * np.log(shares[1] / shares[0]), 0)
+        self.filters[0][0, :, 0] = np.arange(SIZE) == 0
+        self.output[0] = 1
+
     def fit(self, texts: list[str], labels: list[int], epochs: int = EPOCHS, rate: float = 0.08) -> TextCnn:
-        """Stochastic gradient descent with a step for each text (Adagrad)."""
+        """Stochastic gradient descent with a step for each text (Adagrad).
+
+        Labels of one class say nothing about the other; then every score is near 0.
+        """
+        if len(set(labels)) < 2:
+            self.output[:], self.offset = 0, np.float32(-30)
+            return self
         words = [WORD.findall(t.lower()) for t in texts]
         number = {w: i for i, w in enumerate(sorted({w for t in words for w in t}))}
         features = [np.array(self.features(w)) for w in number]
         flat, sizes = np.concatenate([*features, np.zeros(0, int)]), np.array([len(f) for f in features])
         starts = np.cumsum(sizes) - sizes
         docs = [np.array([number[w] for w in t], int) for t in words]
+        self.start([np.unique(np.concatenate([np.zeros(0, int), *[features[w] for w in set(d)]])) for d in docs], labels)
         squares = [np.full_like(p, 1e-2) for p in (self.embedding, *self.filters, self.bias, self.output)]
         random = np.random.default_rng(1)
         for _ in range(epochs):
@@ -176,27 +200,32 @@ def threshold(bins: pd.DataFrame, fitted: Counter) -> float | None:
     return float(options[np.lexsort((abs(options - THRESHOLD), errors.round(6)))[0]])
 
 
-def thresholds(scored: DataFrame, fitted: Counter) -> dict[str, float]:
+def thresholds(scored: DataFrame, fitted: Counter) -> dict[str | None, float]:
     """Thresholds by language from ``lang``, ``toxic`` and ``score`` of labelled documents.
 
-    Scores are counted in narrow ranges, narrower towards 0 and 1.  ``fitted``
-    has the number of documents by (language, class) that the weights were fitted on.
+    Languages with fewer than ten documents of either class, and documents without
+    a language, share a threshold, under ``None``.  Scores are counted in narrow
+    ranges, narrower towards 0 and 1.  ``fitted`` has the number of documents by
+    (language, class) that the weights were fitted on.
     """
     score = F.col("score")
     place = F.floor(256 * F.log((score + 1e-7) / (1 - score + 1e-7)))
-    bins = scored.filter("lang is not null").groupBy("lang", place, score >= THRESHOLD).agg(
+    bins = scored.groupBy("lang", place, score >= THRESHOLD).agg(
         F.min("score").alias("score"), F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")
     )
+    least = F.least(*[F.sum(c).over(Window.partitionBy("lang")) for c in ("toxic", "clean")])
+    bins = bins.select("lang", "score", "toxic", "clean", F.when(least >= 10, F.col("lang")).alias("group"))
 
     def best(own: pd.DataFrame) -> pd.DataFrame:
-        lang = own["lang"].iloc[0]
-        found = threshold(own, Counter({y: fitted[lang, y] for y in (0, 1)}))
-        return pd.DataFrame({"lang": [lang], "threshold": [found]}).dropna()
+        langs = {x if isinstance(x, str) else None for x in own["lang"]}
+        found = threshold(own, Counter({y: sum(fitted[x, y] for x in langs) for y in (0, 1)}))
+        return pd.DataFrame({"group": own["group"].iloc[:1], "threshold": [found]})
 
-    return dict(map(tuple, bins.select("lang", "score", "toxic", "clean").groupBy("lang").applyInPandas(best, "lang string, threshold double").collect()))
+    rows = bins.groupBy("group").applyInPandas(best, "group string, threshold double").collect()
+    return {r.group: r.threshold for r in rows if r.threshold is not None and r.threshold == r.threshold}
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> tuple[TextCnn, dict[str, float]]:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> tuple[TextCnn, dict[str | None, float]]:
     """A classifier and its thresholds by language.
 
     ``labels`` has ``doc_id`` and ``toxic`` (1, 0; null is no label).
@@ -230,12 +259,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     return model, thresholds(scored, Counter((r.lang, r.toxic) for r in rows))
 
 
-def score_toxicity(docs: DataFrame, model: TextCnn, by_lang: dict[str, float]) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: TextCnn, by_lang: dict[str | None, float]) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1) of the whole text, ``threshold`` of its language and ``toxic``.
 
-    A null text is scored like an empty one.  A missing or rare language has
-    the threshold 0.7.
+    A null text is scored like an empty one.  Missing and rare languages share a
+    threshold, which is 0.7 if even together they have too few labels.
     """
+    other = by_lang.get(None, THRESHOLD)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def scores(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -243,7 +273,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn, by_lang: dict[str, float]) -
         for frame in frames:
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "score": [scorer.score(t or "") for t in frame["text"]],
-                "threshold": [by_lang.get(x, THRESHOLD) for x in frame["lang"]],
+                "threshold": [by_lang.get(x if isinstance(x, str) else None, other) for x in frame["lang"]],
             })
 
     return pick(docs, "doc_id", "text", "lang").mapInPandas(

@@ -224,3 +224,24 @@ def test_toxicity_threshold_weighs_classes_by_their_labels():
 ])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_toxicity_of_few_labels_and_of_one_class(spark):
+    random.seed(12)
+    words = [f"word{n}" for n in range(400)]
+    # Invented texts, in which two invented words are toxic; 20 of 160 are.
+    toxic = [n % 8 == 0 for n in range(400)]
+    texts = [" ".join(random.choices(words, k=40) + random.choices(["grumblefoo", "snarkbar"], k=t)) for t in toxic]
+    model = toxicity.TextCnn().fit(texts[:160], [int(t) for t in toxic[:160]])
+    scorer = toxicity.Scorer(model)
+    found = [scorer.score(t) >= toxicity.THRESHOLD for t in texts[160:]]
+    assert sum(f and t for f, t in zip(found, toxic[160:])) >= 24 and sum(f and not t for f, t in zip(found, toxic[160:])) <= 6
+    for only in (0, 1):
+        labels = spark.createDataFrame([(n, only) for n in range(50)], "doc_id long, toxic int")
+        assert toxicity.drop_toxic(docs(spark, texts[:60]), labels).count() == 60
+
+
+def test_rare_languages_share_a_threshold(spark):
+    rows = [(lang, n % 2, 0.2 + 0.3 * (n % 2)) for lang in ("fi", "sv", None) for n in range(12)] + [("en", n % 2, 0.4 + 0.5 * (n % 2)) for n in range(40)]
+    found = toxicity.thresholds(spark.createDataFrame(rows, "lang string, toxic long, score double"), Counter())
+    assert found == {None: 0.5, "en": 0.7}
