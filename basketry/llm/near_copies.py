@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from basketry.llm.components import connected_components
-from basketry.llm.text import if_small, pick, without
+from basketry.llm.text import if_small, whole_texts, without
 from basketry.session import materialize
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -148,7 +148,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """
     if not 80 <= percent < 100:
         raise ValueError("the similarity must be from 80 to 99 percent")
-    docs = pick(docs, "doc_id", "text")
+    docs = whole_texts(docs, "doc_id", "text")
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:

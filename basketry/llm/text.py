@@ -21,6 +21,22 @@ def pick(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(*[F.col(f"`{c}`") for c in columns])
 
 
+#: Rows of text that go to a Python worker at a time.
+TEXT_ROWS = 500
+
+
+def whole_texts(docs: DataFrame, *columns: str) -> DataFrame:
+    """Only ``columns`` of ``docs``, to be read by Python functions in small batches.
+
+    Texts can be long, and a batch is held several times on its way.  The size of a
+    batch is a setting of the session; a smaller one stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(name)) <= TEXT_ROWS:
+        docs.sparkSession.conf.set(name, TEXT_ROWS)
+    return pick(docs, *columns)
+
+
 @contextmanager
 def brief_shuffles(spark: SparkSession) -> Iterator[None]:
     """Queries that run inside release their shuffle files as soon as they end.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from basketry.llm.text import pick
+from basketry.llm.text import whole_texts
 
 #: Characters that are encoded at once, and those that neighbouring chunks first share.
 CHUNK = 1 << 15
@@ -103,7 +103,7 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
             yield frame[["doc_id", "n_bytes"]].assign(n_tokens=[size(t or "") for t in frame["text"]])
 
     return (
-        pick(docs, "doc_id", "text")
+        whole_texts(docs, "doc_id", "text")
         .withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
         .mapInPandas(count, f"doc_id {doc_id}, n_bytes long, n_tokens long")
     )

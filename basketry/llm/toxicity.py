@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.text import if_small, pick, without
+from basketry.llm.text import if_small, pick, whole_texts, without
 
 WORD = regex.compile(r"\w+")
 BUCKETS = 1 << 16
@@ -240,7 +240,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
         labels = labels.filter(usable)
     order = F.xxhash64("doc_id")
     some = [labels.filter(F.col("toxic") == y).orderBy(order, "doc_id").limit(SAMPLE) for y in (0, 1)]
-    docs = pick(docs, "doc_id", "text", "lang")
+    docs = whole_texts(docs, "doc_id", "text", "lang")
     rows = docs.join(F.broadcast(some[0].unionAll(some[1])), "doc_id").orderBy("doc_id").collect()
     rows = [r for r in rows if crc32(str(r.doc_id).encode()) // 3 % 5]
     model = TextCnn().fit([r.text or "" for r in rows], [r.toxic for r in rows])
@@ -276,7 +276,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn, by_lang: dict[str | None, fl
                 "threshold": [by_lang.get(x if isinstance(x, str) else None, other) for x in frame["lang"]],
             })
 
-    return pick(docs, "doc_id", "text", "lang").mapInPandas(
+    return whole_texts(docs, "doc_id", "text", "lang").mapInPandas(
         scores, "doc_id long, score double, threshold double"
     ).withColumn("toxic", F.col("score") >= F.col("threshold"))
 
