@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from basketry.llm.components import connected_components
-from basketry.llm.text import if_small, whole_texts, without
+from basketry.llm.text import brief_shuffles, if_small, whole_texts, without
 from basketry.session import materialize
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Distinct words whose hashes a process remembers.
 MEMO = 150_000
-#: Documents on one side of a tile.
-TILE = 500
+#: Sets on one side of a tile, and n-grams in them (8 bytes each), on average.
+TILE, TILE_GRAMS = 2000, 2_000_000
 #: Bits of a document's signature.
 BITS = 1024
 #: Sets up to this size are compared on single n-grams, larger ones on groups of them.
@@ -60,6 +60,11 @@ def shingles(text: str | None, n: int) -> np.ndarray:
     return np.unique(total)
 
 
+def node_of(own: np.ndarray) -> int | None:
+    """A number that stands for a set of n-grams; equal sets share it, and empty ones have none."""
+    return xxh3_64_intdigest(own.tobytes()) - 2**63 if len(own) else None
+
+
 def level(size: float, percent: int) -> int:
     """Into how many parts (as a power of two) sets of this size are split.
 
@@ -95,33 +100,47 @@ def keys(own: np.ndarray, percent: int) -> np.ndarray:
 
 
 def links(tile: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links that join all similar sets of a tile (``node``, ``grams``), as few as possible.
+    """Each set of a tile with links (``a``), one set that its links lead to (``b``) and how many documents it is linked with.
+
+    A tile has ``node``, ``copies``, ``grams``, ``side`` and ``later``.  Where it has two sides,
+    only sets of different sides are compared; two ``later`` sets never are.
+    So each pair of sets meets in one tile.
 
     Different bits of two signatures are a lower bound on the n-grams in
-    which the sets differ.  Sets that pass it, and aren't joined yet,
-    are intersected.
+    which the sets differ.  Pairs that pass it are intersected, as
+    sorted arrays of the n-grams' ranks within the tile.
     """
-    sets = sorted(((np.frombuffer(g, np.uint64), n) for n, g in zip(tile["node"], tile["grams"], strict=True)), key=lambda s: (len(s[0]), s[1]))
-    nodes, sizes = [n for _, n in sets], np.array([len(s) for s, _ in sets])
-    marks = np.zeros((len(sets), BITS), bool)
-    for row, (own, _) in zip(marks, sets, strict=True):
-        row[own % np.uint64(BITS)] = True
+    sizes = tile["grams"].str.len().to_numpy() // 8
+    order = np.argsort(sizes, kind="stable")
+    sizes = sizes[order]
+    nodes, copies, side, later = (tile[c].to_numpy()[order] for c in ("node", "copies", "side", "later"))
+    grams = np.frombuffer(b"".join(tile["grams"].iloc[order]), np.uint64)
+    starts = np.cumsum(sizes) - sizes
+    marks = np.zeros((len(sizes), BITS), bool)
+    marks[np.repeat(np.arange(len(sizes)), sizes), grams % np.uint64(BITS)] = True
     signatures = np.packbits(marks, axis=1).view(np.uint64)
-    group, found = np.arange(len(sets)), []
-    for i in range(len(sets)):
-        end = np.searchsorted(sizes * percent, sizes[i] * 100, "right")
+    distinct, ranks = np.unique(grams, return_inverse=True)
+    ranks, own = np.split(ranks.astype(np.int32), starts[1:]), np.zeros(len(distinct), bool)
+    group, linked, two_sides = np.arange(len(sizes)), np.zeros(len(sizes), np.int64), len(np.unique(side)) > 1
+    for i, end in enumerate(np.searchsorted(sizes * percent, sizes * 100, "right")):
         others = np.arange(i + 1, end)
-        others = others[group[others] != group[i]]
+        others = others[~(later[others] & later[i]) & ((side[others] != side[i]) | (not two_sides))]
         differ = np.bitwise_count(signatures[others] ^ signatures[i]).sum(axis=1, dtype=np.int64)
         others = others[(100 + percent) * differ <= (100 - percent) * (sizes[others] + sizes[i])]
-        while len(others):
-            j, others = others[0], others[1:]
-            common = len(np.intersect1d(sets[i][0], sets[j][0], assume_unique=True))
-            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                found.append((nodes[i], nodes[j]))
-                group[group == group[j]] = group[i]
-                others = others[group[others] != group[i]]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+        if not len(others):
+            continue
+        own[ranks[i]] = True
+        widths = sizes[others]
+        common = np.add.reduceat(own[np.concatenate([ranks[j] for j in others])], np.cumsum(widths) - widths, dtype=np.int64)
+        own[ranks[i]] = False
+        others = others[100 * common >= percent * (sizes[i] + widths - common)]
+        linked[i] += copies[others].sum()
+        linked[others] += copies[i]
+        joined = np.unique(group[np.append(others, i)])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    some = linked > 0
+    return pd.DataFrame({"a": nodes[some], "b": nodes[group[some]], "linked": linked[some]})
 
 
 def neighbours(keyed: DataFrame) -> DataFrame:
@@ -134,16 +153,18 @@ def neighbours(keyed: DataFrame) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of each document.
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``n_links`` of each document.
 
     Two documents are linked when the sets of their ``n``-word shingles have
     a Jaccard similarity of at least ``percent`` (80 to 99); ``component_id`` is the
-    smallest ``doc_id`` that links lead to.  A text of fewer words has one
-    shingle.  Null, empty and blank texts have none and stay alone.
+    smallest ``doc_id`` that links lead to, and ``n_links`` counts the other documents
+    that one is linked with.  A text of fewer words has one
+    shingle.  Null, empty and blank texts have none and stay alone.  Rows that share
+    a ``doc_id`` are judged each by its own text.
 
-    Documents with equal sets count as one.  Sets that share a key (see
+    Documents with equal sets are compared as one.  Sets that share a key (see
     :func:`keys`) come into one pool, and a pool is cut into tiles of similar
-    set sizes, so that every pair of similar sets meets in some tile and no
+    set sizes, so that every pair of similar sets meets in one tile and no
     task gets more than a tile.
     """
     if not 80 <= percent < 100:
@@ -152,44 +173,53 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
 
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            rows = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                own = shingles(text, n)
-                node = xxh3_64_intdigest(own.tobytes()) - 2**63 if len(own) else None
-                rows.append((doc_id, len(own), node, keys(own, percent) if len(own) else None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "keys"]).astype({"node": "Int64"})
+            found = [shingles(text, n) for text in frame["text"]]
+            yield pd.DataFrame({
+                "doc_id": frame["doc_id"].astype("Int64"), "n_shingles": list(map(len, found)),
+                "node": pd.array([node_of(own) for own in found], "Int64"), "keys": [keys(own, percent) if len(own) else None for own in found],
+            })
         HASHES.clear()
 
     described = materialize(docs.mapInPandas(describe, "doc_id long, n_shingles long, node long, keys array<long>"))
     nodes = described.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")
     )
     pools = materialize(connected_components(neighbours(nodes.select("node", F.explode("keys").alias("key")))))
 
-    blocks = pools.groupBy("root").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
+    pooled = nodes.drop("keys").join(pools, "node")
+    blocks = pooled.groupBy("root").agg(F.ceil(F.greatest(F.count("*") / TILE, F.sum("size") / TILE_GRAMS)).cast("int").alias("blocks"))
     band = F.floor(F.log("size") / -log(percent / 100)).cast("int")
     block, other = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"), F.col("other")
     members = (
-        nodes.select("node", "doc_id", "size").join(pools, "node").join(blocks, "root")
-        .withColumn("band", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.array(band, band - 1))))
+        pooled.join(blocks, "root")
+        .withColumn("band", F.explode(F.when(F.col("blocks") == 1, F.array(F.lit(None).cast("int"))).otherwise(F.array(band, band - 1))))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", "doc_id", "root", "band", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"))
+        .select(
+            "node", "copies", "root", "band", F.least(block, other).alias("i"), F.greatest(block, other).alias("j"),
+            (block > other).alias("side"), F.coalesce(band > F.col("band"), F.lit(False)).alias("later"),
+        )
     )
 
     def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "grams": [shingles(t, n).tobytes() for t in frame["text"]]})
+            found = [shingles(text, n) for text in frame["text"]]
+            yield pd.DataFrame({"node": pd.array([node_of(own) for own in found], "Int64"), "grams": [own.tobytes() for own in found]})
         HASHES.clear()
 
-    wanted = if_small(members.select("doc_id").distinct())
-    grams = docs.join(wanted, "doc_id", "left_semi").mapInPandas(sets, "doc_id long, grams binary")
-    found = members.join(grams, "doc_id").groupBy("root", "band", "i", "j").applyInPandas(
-        lambda tile: links(tile, percent), "a long, b long"
+    wanted = if_small(pooled.select(F.col("doc_id").alias("wanted")).distinct())
+    grams = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").mapInPandas(sets, "node long, grams binary").groupBy("node").agg(F.first("grams").alias("grams"))
+    with brief_shuffles(docs.sparkSession):
+        found = materialize(members.join(grams, "node").groupBy("root", "band", "i", "j").applyInPandas(
+            lambda tile: links(tile, percent), "a long, b long, linked long"
+        ))
+    roots = connected_components(found.select("a", "b"))
+    linked = found.groupBy(F.col("a").alias("node")).agg(F.sum("linked").alias("linked"))
+    classes = nodes.select("node", "doc_id", "copies").join(linked, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    least = classes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    judged = classes.join(least, "root").select("node", "component_id", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
+    return described.join(judged, "node", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
-    roots = connected_components(found)
-    classes = described.drop("keys").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    least = classes.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return classes.join(least, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
