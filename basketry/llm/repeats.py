@@ -70,14 +70,14 @@ def split(last: np.ndarray, width: int, first: np.ndarray, number: np.ndarray, i
     return ends[some], np.full(some.sum(), into), low[some], number[some]
 
 
-def described(doc_id: int, hashes: Hashes, size: int, length: int, blocks: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+def described(row: int, hashes: Hashes, size: int, length: int, blocks: tuple[np.ndarray, ...]) -> list[np.ndarray]:
     """Blocks with the hash of the bytes that all their strings share, and of all the bytes that they cover."""
     last, width, first, number = blocks
     begin, end = np.maximum(last - width + 1, 0), np.minimum(last + length, size)
     missing = (begin - last + width) * (length + 1) + last + length - end
     whole = mix(hashes.of(begin, end) + missing.astype(np.uint64))
     core = hashes.of(last, last - width + 1 + length)
-    return [np.full(len(last), doc_id), last, width, first, number, core.view(np.int64), whole.view(np.int64)]
+    return [np.full(len(last), row), last, width, first, number, core.view(np.int64), whole.view(np.int64)]
 
 
 def stacked(blocks: list[list[np.ndarray]]) -> pd.DataFrame:
@@ -86,48 +86,48 @@ def stacked(blocks: list[list[np.ndarray]]) -> pd.DataFrame:
     return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*blocks)), strict=True)) if blocks else {n: [] for n in names})
 
 
-BLOCK_ROWS = "doc_id long, last int, width int, first int, number int, core long, whole long"
+BLOCK_ROWS = "row long, last int, width int, first int, number int, core long, whole long"
 
 
 def find_repeats(docs: DataFrame, length: int) -> DataFrame:
-    """``doc_id``, ``first``, ``number``: runs of starts of strings that also start elsewhere."""
+    """``row``, ``runs`` (``first``, ``number``): runs of starts of strings that also start elsewhere."""
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             blocks = []
-            for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
+            for row, text in zip(frame["row"], frame["text"], strict=True):
                 data = (text or "").encode()
                 if len(data) >= length:
                     hashes = Hashes(data)
-                    blocks.append(described(doc_id, hashes, len(data), length, blocks_of(hashes, len(data), length)))
+                    blocks.append(described(row, hashes, len(data), length, blocks_of(hashes, len(data), length)))
             yield stacked(blocks)
 
     def refine(into: int):
         def refined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for frame in frames:
                 blocks = []
-                for doc_id, text, *asked in frame.itertuples(index=False):
+                for row, text, *asked in frame.itertuples(index=False):
                     data = text.encode()
                     last, first, number = (np.array(b, np.int64) for b in asked)
                     smaller = split(last, BLOCKS[BLOCKS.index(into) - 1], first, number, into)
-                    blocks.append(described(doc_id, Hashes(data), len(data), length, smaller))
+                    blocks.append(described(row, Hashes(data), len(data), length, smaller))
                 yield stacked(blocks)
         return refined
 
     found, rows = [], docs.mapInPandas(parse, BLOCK_ROWS)
-    place = F.struct("doc_id", "last")
+    place = F.struct("row", "last")
     for into in (*BLOCKS[1:], None):
         again = rows.groupBy("core").agg(F.count("*").alias("alike")).filter("alike > 1")
         with brief_shuffles(docs.sparkSession):
             alike = materialize(rows.join(again, "core"))
         equal = alike.groupBy("core", "whole").agg(F.count("*").alias("equal"), F.min(place).alias("one"))
         judged = alike.join(equal, ["core", "whole"])
-        found.append(judged.filter("equal > 1").select("doc_id", "first", "number"))
+        found.append(judged.filter("equal > 1").select("row", "first", "number"))
         if into:
             unsettled = judged.filter((F.col("equal") < F.col("alike")) & ((F.col("equal") == 1) | (place == F.col("one"))))
-            asked = unsettled.groupBy("doc_id").agg(*[F.collect_list(c).alias(c) for c in ("last", "first", "number")])
-            texts = docs.join(if_small(asked.select("doc_id")), "doc_id", "left_semi")
-            rows = texts.join(asked, "doc_id").select("doc_id", "text", "last", "first", "number").mapInPandas(refine(into), BLOCK_ROWS)
-    return reduce(DataFrame.unionAll, found)
+            asked = unsettled.groupBy("row").agg(F.collect_set(F.struct("last", "first", "number")).alias("asked"))
+            texts = docs.join(if_small(asked.select("row")), "row", "left_semi")
+            rows = texts.join(asked, "row").select("row", "text", "asked.last", "asked.first", "asked.number").mapInPandas(refine(into), BLOCK_ROWS)
+    return reduce(DataFrame.unionAll, found).groupBy("row").agg(F.collect_set(F.struct("first", "number")).alias("runs"))
 
 
 def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
@@ -136,7 +136,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the other bytes of the UTF-8 text.  Strings never cross documents; a
     second start in the same document counts, and so do overlapping ones.  All
-    occurrences go, the first one too.  A null text counts as empty.  ``length`` is
+    occurrences go, the first one too.  A null text counts as empty.  Rows that share a ``doc_id`` are
+    separate documents, and a repeated row repeats all of its strings.  ``length`` is
     at least 144.
 
     A rolling hash starts phrases at the same places of equal strings (as in
@@ -147,8 +148,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     if length < BLOCKS[0] + TRIGGER:
         raise ValueError(f"strings need at least {BLOCKS[0] + TRIGGER} bytes")
-    docs = pick(docs, "doc_id", "text")
-    runs = find_repeats(docs, length).groupBy("doc_id").agg(F.collect_list("first").alias("first"), F.collect_list("number").alias("number"))
+    docs = pick(docs, "doc_id", "text").withColumn("row", F.xxhash64("doc_id", "text"))
+    runs = find_repeats(docs.drop("doc_id"), length)
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -166,6 +167,6 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                 rows.append((doc_id, len(data), int(gone.sum()), spans, np.frombuffer(data, np.uint8)[~gone].tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return docs.join(runs, "doc_id", "left").select("doc_id", "text", "first", "number").mapInPandas(
+    return docs.join(runs, "row", "left").select("doc_id", "text", "runs.first", "runs.number").mapInPandas(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
