@@ -30,7 +30,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     windows = (
         docs.filter(F.col("text").isNotNull()).select("id", lines.alias("lines")).filter(F.size("lines") >= WINDOW)
         .select("id", F.posexplode(F.transform(starts, lambda i: F.slice("lines", i + 1, WINDOW))).alias("at", "window"))
-        .filter(F.trim(F.array_join("window", "")) != "")
+        .filter(F.array_join("window", "").rlike(r"\S"))
         .select("id", "at", F.xxhash64("window").alias("h1"), F.xxhash64(F.lit(1), F.reverse("window")).alias("h2"))
     )
     first = (
@@ -39,16 +39,23 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     )
     covered = (
         windows.join(first, ["h1", "h2"]).filter(F.struct("id", "at") != F.col("first"))
-        .groupBy("id").agg(F.collect_set("at").alias("starts"))
+        .groupBy("id").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    )
+    # What is left lies between the end of one removed window and the start of the next.
+    bounds = F.concat(F.array(F.lit(-WINDOW)), "starts", F.array(F.size("lines")))
+    begin, end = (lambda i: F.get("bounds", i - 1) + WINDOW), (lambda i: F.get("bounds", i))
+    between = F.transform(
+        F.sequence(F.lit(1), F.size("bounds") - 1), lambda i: F.slice("lines", begin(i) + 1, F.greatest(end(i) - begin(i), F.lit(0)))
     )
-    gone = F.array_distinct(F.flatten(F.transform("starts", lambda s: F.sequence(s, s + WINDOW - 1))))
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("gone", i))
     return (
-        docs.join(covered.select("id", gone.alias("gone")), "id", "left")
+        docs.join(covered, "id", "left")
+        .select("id", "text", "starts", lines.alias("lines"))
+        .select("*", bounds.alias("bounds"))
+        .select("id", "text", "lines", F.flatten(F.when(F.col("starts").isNotNull(), between)).alias("kept"))
         .select(
             F.col("id").alias(id_col),
-            F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias(text_col),
-            F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-            F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
+            F.when(F.col("kept").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias(text_col),
+            F.when(F.col("text").isNull(), 0).otherwise(F.size("lines")).alias("n_lines"),
+            F.when(F.col("kept").isNull(), 0).otherwise(F.size("lines") - F.size("kept")).alias("n_removed"),
         )
     )

@@ -45,14 +45,26 @@ def test_near_copies_equal_all_pairs(spark, texts, monkeypatch, percent):
     for text in texts:
         words = re.findall(r"[^ \t-\r]+", (text or "").translate(LOWER))
         sets.append({tuple(words[i : i + 4]) for i in range(max(1, len(words) - 3))} if words else set())
-    root = list(range(len(sets)))
+    root, linked = list(range(len(sets))), [0] * len(sets)
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets):
+            linked[a] += a != b and len(x & y) > 0 and 100 * len(x & y) >= percent * len(x | y)
     for _ in sets:
         for a, x in enumerate(sets):
             for b, y in enumerate(sets):
                 if x and y and 100 * len(x & y) >= percent * len(x | y):
                     root[a] = root[b] = min(root[a], root[b])
     rows = near_copies.near_copies(docs(spark, texts), 4, percent).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in rows} == {i: (len(s), root[i], linked[i]) for i, s in enumerate(sets)}
+
+
+def test_near_copies_with_repeated_ids(spark):
+    # Invented rows: id 1 has two texts and arrives twice, and one row has no id.
+    rows = [(1, "a b c d e f"), (1, "a b c d e f"), (1, "u v w x y z"), (2, "u v w x y z"), (None, "a b c d e f"), (3, None)]
+    found = near_copies.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.component_id, r.n_links) for r in found) == Counter(
+        [(1, 1, 2), (1, 1, 2), (1, 1, 1), (2, 1, 1), (None, 1, 2), (3, 3, 0)]
+    )
 
 
 def test_neighbours_of_a_common_key_are_not_sorted_in_one_task(spark):
@@ -98,6 +110,18 @@ def test_repeats_equal_string_count(spark):
     assert {r.doc_id: (r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == expected
 
 
+def test_repeats_with_repeated_ids(spark):
+    random.seed(8)
+    draw = lambda n: "".join(random.choices("abcd", k=n))
+    shared, twice = draw(200), draw(700)
+    # Invented rows: id 1 has three texts, one of them twice.
+    rows = [(1, draw(900) + shared), (1, "x"), (1, twice), (1, twice), (2, shared + draw(20)), (None, twice[300:] + draw(50))]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 150).collect()
+    assert Counter((r.doc_id, r.n_bytes, r.n_removed) for r in found) == Counter(
+        [(1, 1100, 200), (1, 1, 0), (1, 700, 700), (1, 700, 700), (2, 220, 200), (None, 450, 400)]
+    )
+
+
 def test_exact_copies_and_second_delivery(spark, texts, tmp_path):
     groups = {}
     for i, t in enumerate(texts):
@@ -146,6 +170,23 @@ def test_repeated_lines(spark):
     assert [r.text for r in sorted(rows, key=lambda r: r.doc_id)] == ["a\nb\nc\nd", "x\ny", None, "a\nb", "\n\n\n", "\n\n\n", ""]
 
 
+def test_repeated_lines_equal_a_scan(spark):
+    random.seed(4)
+    texts = [None, "", "\t\n \n\t", "\t\n \n\t"] + ["\n".join(random.choices(["a", "b", "", "\t", "é"], k=k)) for k in (2, 3, 5, 9, 30) * 4]
+    seen, expected = set(), []
+    for text in texts:
+        lines, gone = (text or "").split("\n"), set()
+        for i in range(len(lines) - 2):
+            window = tuple(lines[i : i + 3])
+            if "".join(window).strip():
+                gone |= {i, i + 1, i + 2} if window in seen else set()
+                seen.add(window)
+        kept = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        expected.append((text and kept, 0 if text is None else len(lines), len(gone)))
+    rows = line_windows.drop_repeated_lines(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.text, r.n_lines, r.n_removed) for r in rows] == expected
+
+
 def test_preferences(spark):
     schema = "conv_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "Hi"), (1, 0, "user", "Hi"), (1, 1, "assistant", "good"), (1, 70, None, None), (2, 0, "user", "same")]
