@@ -14,7 +14,7 @@ import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 
-from basketry.llm.text import whole_texts
+from basketry.llm.text import tidy, whole_texts
 
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Distinct words whose ids a process remembers (some 250 bytes each).
@@ -202,7 +202,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": [d for d, _ in some], "n_tokens": [len(i) for i in ids], "ids": ids})
         code.memo.clear()
 
-    return whole_texts(docs, "doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids array<int>")
+    return whole_texts(docs, "doc_id", "text").mapInPandas(tidy(encode), "doc_id long, n_tokens long, ids array<int>")
 
 
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
@@ -230,5 +230,5 @@ def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
         code.memo.clear()
 
     return whole_texts(docs, "doc_id", "text").mapInPandas(
-        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        tidy(digests), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     )

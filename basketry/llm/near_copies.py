@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from basketry.llm.components import connected_components
-from basketry.llm.text import brief_shuffles, if_small, whole_texts, without
+from basketry.llm.text import brief_shuffles, if_small, tidy, whole_texts, without
 from basketry.session import materialize
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -180,7 +180,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             })
         HASHES.clear()
 
-    described = materialize(docs.mapInPandas(describe, "doc_id long, n_shingles long, node long, keys array<long>"))
+    described = materialize(docs.mapInPandas(tidy(describe), "doc_id long, n_shingles long, node long, keys array<long>"))
     nodes = described.filter("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"), F.first("keys").alias("keys")
     )
@@ -207,7 +207,7 @@ def near_copies(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         HASHES.clear()
 
     wanted = if_small(pooled.select(F.col("doc_id").alias("wanted")).distinct())
-    grams = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").mapInPandas(sets, "node long, grams binary").groupBy("node").agg(F.first("grams").alias("grams"))
+    grams = docs.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi").mapInPandas(tidy(sets), "node long, grams binary").groupBy("node").agg(F.first("grams").alias("grams"))
     with brief_shuffles(docs.sparkSession):
         found = materialize(members.join(grams, "node").groupBy("root", "band", "i", "j").applyInPandas(
             lambda tile: links(tile, percent), "a long, b long, linked long"

@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.text import if_small, pick, whole_texts, without
+from basketry.llm.text import if_small, pick, tidy, whole_texts, without
 
 WORD = regex.compile(r"\w+")
 BUCKETS = 1 << 16
@@ -254,7 +254,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
             yield frame[["lang", "toxic"]].assign(score=[scorer.score(t or "") for t in frame["text"]])
 
     scored = docs.join(if_small(others), "doc_id").select("text", "lang", F.col("toxic").cast("long")).mapInPandas(
-        scores, "lang string, toxic long, score double"
+        tidy(scores), "lang string, toxic long, score double"
     )
     return model, thresholds(scored, Counter((r.lang, r.toxic) for r in rows))
 
@@ -277,7 +277,7 @@ def score_toxicity(docs: DataFrame, model: TextCnn, by_lang: dict[str | None, fl
             })
 
     return whole_texts(docs, "doc_id", "text", "lang").mapInPandas(
-        scores, "doc_id long, score double, threshold double"
+        tidy(scores), "doc_id long, score double, threshold double"
     ).withColumn("toxic", F.col("score") >= F.col("threshold"))
 
 
