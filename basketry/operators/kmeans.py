@@ -24,14 +24,19 @@ ranking column (MonetaryValue), so labels have a business meaning.
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Points on which the centres of :func:`fit_each` start.
 START_SAMPLE = 10_000
+#: Points near the borders between centres that one pass of :func:`fit_each` gathers, for each k.
+NEAR = 50_000
 
 
 def squared_distance(cols: list[str], centre: list[float]) -> Column:
@@ -175,31 +180,82 @@ def sample_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
         centres = new
 
 
+def settle(data: np.ndarray, centres: np.ndarray, reach: float, sizes: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, bool]:
+    """Lloyd steps from ``centres`` until they rest, or until one has moved by more than ``reach``.
+
+    ``data`` are the points near a border.  All others keep their centre as long as no
+    centre moves further, so ``sizes`` and ``sums`` stand for them.
+    """
+    start, k = centres, len(centres)
+    while True:
+        label = sum(np.square(data[:, [j]] - centres[:, j]) for j in range(data.shape[1])).argmin(axis=1)
+        count = sizes + np.bincount(label, minlength=k)
+        total = sums + np.stack([np.bincount(label, column, k) for column in data.T], axis=1)
+        new = np.where(count[:, None] > 0, total / np.maximum(count, 1)[:, None], centres)
+        if np.allclose(new, centres, rtol=0, atol=1e-9):
+            return new, True
+        centres = new
+        if np.sqrt(np.square(centres - start).sum(axis=1)).max() > reach:
+            return centres, False
+
+
+def move_together(points: DataFrame, cols: list[str], moving: dict[int, np.ndarray], widths: dict[int, float]) -> dict[int, tuple[np.ndarray, bool]]:
+    """New centres for each ``k`` of ``moving`` after one pass over all points, and whether they rest.
+
+    A point whose two nearest centres differ in distance by more than ``widths[k]``
+    can't change its centre while these move by less than half of that.  Such points
+    are added up within the tasks; only those near a border are gathered, for each ``k``.
+    """
+    def divide(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            data, found = frame.to_numpy(float), []
+            for k, centres in moving.items():
+                far = np.sqrt(sum(np.square(data[:, [j]] - centres[:, j]) for j in range(len(cols))))
+                label = far.argmin(axis=1)
+                two = np.partition(far, 1, axis=1) if k > 1 else np.zeros((len(far), 2))
+                near = two[:, 1] - two[:, 0] <= widths[k]
+                sure, own = data[~near], label[~near]
+                sums = np.stack([np.bincount(own, minlength=k), *[np.bincount(own, column, k) for column in sure.T]])
+                found.append((k, sums.astype(float).tobytes(), data[near].tobytes()))
+            yield pd.DataFrame(found, columns=["k", "sums", "near"])
+
+    def move(parts: pd.DataFrame) -> pd.DataFrame:
+        k = int(parts["k"].iloc[0])
+        sums = sum(np.frombuffer(part).reshape(-1, k) for part in parts["sums"])
+        near = np.frombuffer(b"".join(parts["near"])).reshape(-1, len(cols))
+        centres, rest = settle(near, moving[k], widths[k] / 2, sums[0], sums[1:].T)
+        return pd.DataFrame({"k": [k], "centres": [centres.tobytes()], "rest": [rest]})
+
+    parts = points.select(*[F.col(c).cast("double") for c in cols]).mapInPandas(divide, "k int, sums binary, near binary")
+    rows = parts.repartition(len(moving), "k").groupBy("k").applyInPandas(move, "k int, centres binary, rest boolean").collect()
+    return {r.k: (np.frombuffer(r.centres).reshape(r.k, -1), r.rest) for r in rows}
+
+
 def fit_each(points: DataFrame, cols: list[str], ks: list[int], seed: int = 97) -> dict[int, tuple[KMeansResult, float]]:
     """k-means for every number of centres in ``ks`` together, with its inertia.
 
     The centres start where they rest on a sample of at most ``START_SAMPLE``
     points.  Each pass over all points then moves the centres of every ``k``
-    at once, until each is the mean of its points.
+    at once, by as many Lloyd steps as about ``NEAR`` points near the borders
+    can decide, until each is the mean of its points.
     """
+    total = points.count()
     sample = points.select(*cols).orderBy(F.xxhash64(*cols), *cols).limit(START_SAMPLE).collect()
     if not sample:
         return {k: (KMeansResult(cols, []), 0.0) for k in ks}
     start = np.array([[float(v) for v in r] for r in sample])
-    moving, found = {k: sample_centres(start, k, seed).tolist() for k in ks}, {}
+    moving, found = {k: sample_centres(start, k, seed) for k in ks}, {}
     while moving:
-        labels = [F.struct(F.lit(k).alias("k"), *[c.alias(n) for c, n in zip(nearest(cols, moving[k]), ("own", "d2"))]) for k in moving]
-        rows = points.select(*cols, F.inline(F.array(*labels))).groupBy("k", "own").agg(
-            F.sum("d2").alias("d2"), F.array(*[F.avg(c) for c in cols]).alias("mean")
-        ).collect()
-        for k, centres in list(moving.items()):
-            own = [r for r in rows if r.k == k]
-            moving[k] = [list(c) for c in centres]
-            for r in own:
-                moving[k][r.own] = r["mean"]
-            if np.allclose(moving[k], centres, rtol=0, atol=1e-9):
-                found[k] = KMeansResult(cols, moving.pop(k)), sum(r.d2 for r in own)
-    return found
+        widths = {}
+        for k, centres in moving.items():
+            far = np.sort(np.sqrt(np.square(start[:, None] - centres).sum(axis=2)), axis=1)
+            widths[k] = float(np.quantile(far[:, 1] - far[:, 0], NEAR / total)) if k > 1 and total > NEAR else math.inf if k > 1 else -1.0
+        for k, (centres, rest) in move_together(points, cols, moving, widths).items():
+            moving[k] = centres
+            if rest:
+                found[k] = KMeansResult(cols, moving.pop(k).tolist())
+    inertia = points.agg(*[F.sum(nearest(cols, found[k].centres)[1]) for k in ks]).first()
+    return {k: (found[k], float(d2)) for k, d2 in zip(ks, inertia)}
 
 
 def fit(points: DataFrame, cols: list[str], k: int, mode: str = "mllib", seed: int = 97, steps: int = 5, key: str = "CustomerID") -> KMeansResult:

@@ -351,3 +351,23 @@ def test_k_means_of_a_large_table_start_on_a_sample(spark, monkeypatch):
     far = np.square(values[:, None] - np.array(fit.centres)[:, 0])
     assert [c[0] for c in fit.centres] == pytest.approx([values[far.argmin(axis=1) == i].mean() for i in range(4)], abs=1e-6)
     assert kmeans.fit_each(frame(spark, a=[1.0, 1.0]), ["a"], [3])[3][1] == 0
+
+
+def test_k_means_steps_between_passes_equal_plain_steps(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "START_SAMPLE", 300)
+    monkeypatch.setattr(kmeans, "NEAR", 2000)
+    passes, move = [], kmeans.move_together
+    monkeypatch.setattr(kmeans, "move_together", lambda *a: passes.append(1) or move(*a))
+    points = np.random.default_rng(4).normal(0, 1, (6000, 2))
+    df = frame(spark, a=points[:, 0].tolist(), b=points[:, 1].tolist()).orderBy(F.xxhash64("a", "b"), "a", "b")
+    fits = kmeans.fit_each(df, ["a", "b"], [1, 6, 9])
+    start, steps = np.array([list(r) for r in df.limit(300).collect()]), {6: 0, 9: 0}
+    for k in (6, 9):
+        centres, before = kmeans.sample_centres(start, k, 97), None
+        while before is None or not np.allclose(centres, before, rtol=0, atol=1e-9):
+            label = np.square(points[:, None] - centres).sum(axis=2).argmin(axis=1)
+            before, centres = centres, np.stack([points[label == i].mean(axis=0) for i in range(k)])
+            steps[k] += 1
+        assert np.array(fits[k][0].centres) == pytest.approx(centres, abs=1e-7)
+        assert fits[k][1] == pytest.approx(np.square(points[:, None] - centres).sum(axis=2).min(axis=1).sum())
+    assert len(passes) * 3 < max(steps.values())
