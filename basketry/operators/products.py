@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import combinations
 
+import numpy as np
 import pandas as pd
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,16 +23,74 @@ def product_lines(lines: DataFrame) -> DataFrame:
 
 def baskets(lines: DataFrame) -> DataFrame:
     """The distinct products (``items``) of each invoice, whoever the customer."""
-    pairs = product_lines(lines).select("InvoiceNo", "StockCode").distinct()
-    return pairs.groupBy("InvoiceNo").agg(F.collect_list("StockCode").alias("items"))
+    return product_lines(lines).groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items"))
+
+
+def marks(found: DataFrame, codes: list[str]) -> DataFrame:
+    """Which baskets hold which of ``codes``: one bit for each, some thousand baskets a row."""
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pa.array(codes, pa.string())
+        for batch in batches:
+            items = batch.column(0)
+            place = pc.index_in(items.flatten().cast(pa.string()), known).to_numpy(zero_copy_only=False)
+            basket = np.repeat(np.arange(len(items)), pc.list_value_length(items).to_numpy(zero_copy_only=False))
+            held = np.zeros((len(codes), -(-len(items) // 64) * 64), bool)
+            some = ~np.isnan(place)
+            held[place[some].astype(int), basket[some]] = True
+            yield pa.RecordBatch.from_arrays([pa.array([np.packbits(held, axis=1).tobytes()], pa.binary())], ["bits"])
+
+    return found.select("items").mapInArrow(mark, "bits binary")
+
+
+def count_together(marked: DataFrame, products: int, sets: np.ndarray) -> np.ndarray:
+    """In how many baskets all products of each of ``sets`` (rows of places) are together."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(sets), np.int64)
+        for frame in frames:
+            for bits in frame["bits"]:
+                held = np.frombuffer(bits, np.uint64).reshape(products, -1)
+                for start in range(0, len(sets), 4096):
+                    some = sets[start : start + 4096]
+                    both = held[some[:, 0]]
+                    for column in some.T[1:]:
+                        both &= held[column]
+                    total[start : start + 4096] += np.bitwise_count(both).sum(axis=1, dtype=np.int64)
+        some = np.flatnonzero(total)
+        yield pd.DataFrame({"place": some, "n": total[some]})
+
+    counts = np.zeros(len(sets), np.int64)
+    for r in marked.mapInPandas(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).collect():
+        counts[r.place] = r.n
+    return counts
+
+
+def one_larger(sets: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """Sets of one product more of which every part with one product less is in ``sets``."""
+    known, after = set(sets), defaultdict(list)
+    for own in sorted(sets):
+        after[own[:-1]].append(own[-1])
+    larger = ((*head, a, b) for head, last in after.items() for a, b in combinations(last, 2))
+    return [own for own in larger if all(own[:i] + own[i + 1 :] in known for i in range(len(own) - 2))]
 
 
 def frequent_sets(found: DataFrame, total: int, percent: int) -> DataFrame:
-    """Every set of products in at least ``percent`` % of ``total`` baskets: sorted ``items`` and ``Baskets``."""
-    least = -(-total * percent // 100)
-    # Half a basket less, so that rounding can't exclude a set that just reaches the limit.
-    growth = FPGrowth(itemsCol="items", minSupport=max(least - 0.5, 0.5) / total)
-    return growth.fit(found).freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").alias("Baskets"))
+    """Every set of products in at least ``percent`` % of ``total`` baskets: sorted ``items`` and ``Baskets``.
+
+    A set can only be frequent if all its parts are.  So the sets of each size are
+    put together from those one smaller, and one pass over the baskets counts them.
+    """
+    least = max(-(-total * percent // 100), 1)
+    single = found.select(F.explode("items").alias("code")).groupBy("code").agg(F.count("*").alias("n")).filter(F.col("n") >= least)
+    counts = {r.code: r.n for r in single.collect()}
+    codes = sorted(counts)
+    rows, sets = [([code], counts[code]) for code in codes], one_larger([(i,) for i in range(len(codes))])
+    marked = materialize(marks(found, codes)) if sets else None
+    while sets:
+        together = count_together(marked, len(codes), np.array(sets))
+        often = [(own, int(n)) for own, n in zip(sets, together) if n >= least]
+        rows += [([codes[i] for i in own], n) for own, n in often]
+        sets = one_larger([own for own, _ in often])
+    return found.sparkSession.createDataFrame(rows, "items array<string>, Baskets bigint").withColumn("items", F.array_sort("items"))
 
 
 def association_rules(lines: DataFrame, support_percent: int = 1, confidence_percent: int = 50) -> DataFrame:

@@ -77,3 +77,15 @@ def test_cancellations_equal_search_of_purchases(spark, odd_dir):
     found = product_plans.trace_cancellations(spark, odd_dir).collect()
     assert len(found) == len(expected) > 100
     assert {tuple(r)[:4]: r.Units for r in found} == expected
+
+
+def test_frequent_sets_of_many_baskets(spark):
+    random.seed(5)
+    codes = [str(i) for i in range(12)]
+    held = [sorted(set(random.choices(codes, range(1, 13), k=6))) for _ in range(3000)]
+    found = spark.createDataFrame([(b,) for b in held], "items array<string>").repartition(3)
+    count = Counter(c for b in held for n in range(1, len(b) + 1) for c in combinations(b, n))
+    sets = products.frequent_sets(found, 3000, 2)
+    often = {c: n for c, n in count.items() if n >= 60}
+    assert {tuple(r["items"]): r["Baskets"] for r in sets.collect()} == often
+    assert max(map(len, often)) > 3
