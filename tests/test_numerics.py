@@ -6,6 +6,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -250,6 +251,19 @@ def test_silhouette_blocks_match_brute_force(spark):
         assert [mine[i] for i in range(110)] == pytest.approx(expect, abs=1e-9)
 
 
+def test_sums_of_a_tile_take_one_row_for_each_labelling():
+    rng = np.random.default_rng(6)
+    x, labels = rng.normal(0, 1, (40, 3)), np.stack([rng.integers(0, 2, 40), rng.integers(0, 5, 40)], axis=1)
+    block = silhouette.pack(pd.DataFrame({"g": 0, "block": 0, "id": range(40), "x": list(x), "labels": list(labels)}))
+    tile = silhouette.tile_sums(pd.concat([block.assign(role=0), block.assign(role=1)]))
+    far = np.sqrt(np.square(x[:, None] - x).sum(axis=2))
+    assert len(tile) == 2
+    for part, own in zip(tile.itertuples(), labels.T):
+        clusters = np.frombuffer(part.clusters, np.int64)
+        expected = [far[:, own == c].sum(axis=1) for c in clusters]
+        assert np.frombuffer(part.s).reshape(len(clusters), -1) == pytest.approx(np.array(expected))
+
+
 def test_kmeans_fixed_point_laws(spark):
     xs = [0.0, 1.0, 5.0, 6.0, 20.0]
     df = spark.createDataFrame([(i, x, x * 10.0) for i, x in enumerate(xs)], "CustomerID BIGINT, x DOUBLE, MonetaryValue DOUBLE")
