@@ -25,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import if_small, materialize
+
 CUSTOMER = "CustomerID"
 PRODUCT = "StockCode"
 QUANTITY = "Quantity"
@@ -68,10 +70,13 @@ def cancellation_keys(df: DataFrame) -> DataFrame:
 
 def cancellation_candidates(df: DataFrame) -> DataFrame:
     """Lines whose customer has some cancellation and whose product has some
-    cancellation, the two tested independently."""
+    cancellation, the two tested independently.
+
+    Both lists go to every task where they are small, so that the lines of a
+    popular product aren't sorted in one task."""
     neg = negative_lines(df)
-    customers = neg.select(CUSTOMER).distinct()
-    products = neg.select(PRODUCT).distinct()
+    customers = if_small(materialize(neg.select(CUSTOMER).distinct()))
+    products = if_small(materialize(neg.select(PRODUCT).distinct()))
     return df.join(customers, CUSTOMER, "left_semi").join(products, PRODUCT, "left_semi").select(*df.columns)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import cleaning, profiling, revenue
 from basketry.operators.rfm import reference_date, rfm
+from basketry.operators.segments import attach_segments
 from basketry.sources.lines import LINE_SCHEMA, conform_lines
 
 T = dt.datetime
@@ -162,3 +163,19 @@ def test_ledger_from_csv(spark, tmp_path):
     (tmp_path / "bad.csv").write_text(",".join(reversed(LINE_COLUMNS)) + "\n" + row)
     with pytest.raises(Exception, match="(?i)header|schema"):
         read_lines(spark, str(tmp_path / "bad.csv"), "csv").collect()
+
+
+def test_lines_stay_where_they_are_when_keys_are_few(spark):
+    line = ("1", "A", "mug", 1, None, 1.0, 7, "UK")
+    rows = [line, (*line[:3], -1, *line[4:]), (*line[:6], 8, "UK")]
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    clusters = spark.createDataFrame([(7, 1)], "CustomerID long, Cluster int")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = [cleaning.cancellation_candidates(lines), attach_segments(lines, clusters)]
+        assert [len(df.collect()) for df in found] == [2, 3]
+        for df in found:
+            assert "SortMergeJoin" not in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
