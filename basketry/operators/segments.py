@@ -17,11 +17,14 @@ from pyspark.sql.window import Window
 from basketry.functions.calendar import day_name, month_name
 from basketry.operators.quantiles import exact_quantiles
 from basketry.operators.rfm import RFM_COLUMNS
+from basketry.session import if_small
 
 
 def attach_segments(lines: DataFrame, segments: DataFrame, key: str = "CustomerID") -> DataFrame:
-    """Every line with its customer's Cluster (NULL for customers without one)."""
-    return lines.join(segments.select(key, "Cluster"), key, "left").select(*lines.columns, "Cluster")
+    """Every line with its customer's Cluster (NULL for customers without one).
+
+    The clusters go to every task where they are few enough, so that the wide lines stay where they are."""
+    return lines.join(if_small(segments.select(key, "Cluster")), key, "left").select(*lines.columns, "Cluster")
 
 
 def _clusters_grid(segments: DataFrame, values: list[int], name: str) -> DataFrame:
