@@ -67,6 +67,13 @@ def test_near_copies_with_repeated_ids(spark):
     )
 
 
+def test_shuffled_keys_of_near_copies_are_released(spark, monkeypatch):
+    name, seen, keep = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], near_copies.materialize
+    monkeypatch.setattr(near_copies, "materialize", lambda df: seen.append(spark.conf.get(name, "false")) or keep(df))
+    near_copies.neighbours(spark.createDataFrame([(3, 1), (2, 1)], "node long, key long"))
+    assert seen == ["true"]
+
+
 def test_neighbours_of_a_common_key_are_not_sorted_in_one_task(spark):
     found = near_copies.neighbours(spark.createDataFrame([(3, 1), (2, 1), (5, 1), (5, 2), (4, 2), (9, 3)], "node long, key long"))
     assert sorted(map(tuple, found.collect())) == [(3, 2), (5, 2), (5, 4)]
