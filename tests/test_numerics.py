@@ -385,3 +385,12 @@ def test_k_means_steps_between_passes_equal_plain_steps(spark, monkeypatch):
         assert np.array(fits[k][0].centres) == pytest.approx(centres, abs=1e-7)
         assert fits[k][1] == pytest.approx(np.square(points[:, None] - centres).sum(axis=2).min(axis=1).sum())
     assert len(passes) * 3 < max(steps.values())
+
+
+def test_k_means_start_on_many_points_where_each_is_repeated(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "START_SAMPLE", 40)
+    starts, begin = [], kmeans.sample_centres
+    monkeypatch.setattr(kmeans, "sample_centres", lambda sample, *a: starts.append(sample) or begin(sample, *a))
+    df = spark.range(4000).select(F.col("id").alias("CustomerID"), F.sqrt(F.col("id") % 50).alias("a"))
+    kmeans.fit_each(df, ["a"], [3])
+    assert len(starts[0]) == 40 and len(np.unique(starts[0])) >= 15
