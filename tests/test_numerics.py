@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry.operators import distributions as dist
-from basketry.operators import kmeans, outliers, silhouette
+from basketry.operators import distances, kmeans, outliers, silhouette
 from basketry.operators.power import BOX_COX, YEO_JOHNSON, fit_feature_model, fit_lambdas
 from basketry.operators.quantiles import approx_quantiles, exact_quantiles
 
@@ -394,3 +394,29 @@ def test_k_means_start_on_many_points_where_each_is_repeated(spark, monkeypatch)
     df = spark.range(4000).select(F.col("id").alias("CustomerID"), F.sqrt(F.col("id") % 50).alias("a"))
     kmeans.fit_each(df, ["a"], [3])
     assert len(starts[0]) == 40 and len(np.unique(starts[0])) >= 15
+
+
+@pytest.mark.parametrize("d", [1, 2, 3, 5])
+def test_distances_to_far_points_are_summed_together(monkeypatch, d):
+    rng = np.random.default_rng(d)
+    x = np.concatenate([rng.normal(0, 1, (6000, 3)) @ rng.normal(0, 1, (3, d)), np.zeros((900, d))])
+    member = np.eye(3)[rng.integers(0, 3, len(x))]
+    pairs, pairwise = [], distances.pairwise
+    monkeypatch.setattr(distances, "LEAF", 64)
+    monkeypatch.setattr(distances, "pairwise", lambda a, b, m: pairs.append(len(a) * len(b)) or pairwise(a, b, m))
+    got = distances.summed_distances(x, x, member)
+    for i in (*range(0, 6000, 97), 6500):
+        assert got[i] == pytest.approx(np.sqrt(np.square(x - x[i]).sum(axis=1)) @ member, rel=1e-7)
+    assert sum(pairs) < len(x) ** 2 * (0.5 if d < 4 else 1)
+
+
+def test_silhouettes_of_blocks_of_near_points(spark):
+    x = np.random.default_rng(5).normal(0, 1, (3000, 2))
+    df = frame(spark, CustomerID=[float(i) for i in range(3000)], a=x[:, 0].tolist(), b=x[:, 1].tolist(), Cluster=(x[:, 0] > 0).astype(float).tolist())
+    got = silhouette.silhouette_samples(silhouette.as_points(df, "CustomerID", ["a", "b"], ["Cluster"]), block_size=500).toPandas().set_index("id")
+    assert len(got) == 3000
+    far, own = np.sqrt(np.square(x[:, None] - x).sum(axis=2)), x[:, 0] > 0
+    sums = np.stack([far[:, ~own].sum(axis=1), far[:, own].sum(axis=1)], axis=1)
+    a = np.where(own, sums[:, 1], sums[:, 0]) / np.where(own, own.sum() - 1, (~own).sum() - 1)
+    b = np.where(own, sums[:, 0], sums[:, 1]) / np.where(own, (~own).sum(), own.sum())
+    assert got["Silhouette"].sort_index().to_numpy() == pytest.approx((b - a) / np.maximum(a, b), abs=1e-8)
