@@ -241,7 +241,8 @@ def fit_each(points: DataFrame, cols: list[str], ks: list[int], seed: int = 97)
     """
     total = points.count()
     # Hashed with their keys, so that many equal points don't fill the sample.
-    sample = points.orderBy(F.xxhash64(*points.columns), *cols).limit(START_SAMPLE).select(*cols).collect()
+    chosen = points.orderBy(F.xxhash64(*points.columns), *cols).limit(START_SAMPLE).select(*cols)
+    sample = chosen.orderBy(F.xxhash64(*cols), *cols).collect()
     if not sample:
         return {k: (KMeansResult(cols, []), 0.0) for k in ks}
     start = np.array([[float(v) for v in r] for r in sample])
