@@ -410,6 +410,35 @@ def test_distances_to_far_points_are_summed_together(monkeypatch, d):
     assert sum(pairs) < len(x) ** 2 * (0.5 if d < 4 else 1)
 
 
+def test_distances_between_many_numbers_that_follow_from_few_are_summed_together(monkeypatch):
+    rng = np.random.default_rng(8)
+    features, centres = rng.normal(0, 1, (12000, 2)), rng.normal(0, 1, (5, 2))
+    x = np.sqrt(np.square(features[:, None] - centres).sum(axis=2))
+    member = np.eye(2)[(features[:, 0] > 0).astype(int)]
+    pairs, pairwise = [], distances.pairwise
+    monkeypatch.setattr(distances, "LEAF", 128)
+    monkeypatch.setattr(distances, "pairwise", lambda a, b, m: pairs.append(len(a) * len(b)) or pairwise(a, b, m))
+    got = distances.summed_distances(x, x, member)
+    for i in range(0, 12000, 397):
+        assert got[i] == pytest.approx(np.sqrt(np.square(x - x[i]).sum(axis=1)) @ member, rel=1e-6)
+    assert sum(pairs) < len(x) ** 2 / 2
+
+
+def test_silhouettes_of_large_spaces_match_those_added_pair_by_pair(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    x, labels = rng.normal(0, 1, (5000, 3)), rng.integers(0, 3, 5000)
+    x[:700] = x[0]
+    df = frame(spark, CustomerID=[float(i) for i in range(5000)], a=x[:, 0].tolist(), b=x[:, 1].tolist(), c=x[:, 2].tolist(),
+               Half=(x[:, 0] > 0).astype(float).tolist(), Third=labels.astype(float).tolist())
+    points = silhouette.as_points(df, "CustomerID", ["a", "b", "c"], ["Half", "Third"])
+    points = points.unionByName(points.filter("id < 1000").withColumn("g", F.lit(1)))
+    exact = silhouette.silhouette_samples(points).toPandas().set_index(["g", "id", "j"]).sort_index()
+    monkeypatch.setattr(silhouette, "FEW_PAIRS", 2_000_000)
+    got = silhouette.silhouette_samples(points).toPandas().set_index(["g", "id", "j"]).sort_index()
+    assert got.index.equals(exact.index) and (got["own"] == exact["own"]).all()
+    assert got["Silhouette"].to_numpy() == pytest.approx(exact["Silhouette"].to_numpy(), abs=1e-6)
+
+
 def test_silhouettes_of_blocks_of_near_points(spark):
     x = np.random.default_rng(5).normal(0, 1, (3000, 2))
     df = frame(spark, CustomerID=[float(i) for i in range(3000)], a=x[:, 0].tolist(), b=x[:, 1].tolist(), Cluster=(x[:, 0] > 0).astype(float).tolist())
