@@ -12,7 +12,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.text import if_small, pick, tidy, whole_texts, without
+from basketry.llm.text import give_back, if_small, pick, tidy, whole_texts, without
 
 WORD = regex.compile(r"\w+")
 BUCKETS = 1 << 16
@@ -104,8 +104,9 @@ class TextCnn:
         if len(set(labels)) < 2:
             self.output[:], self.offset = 0, np.float32(-30)
             return self
-        words = [WORD.findall(t.lower()) for t in texts]
-        number = {w: i for i, w in enumerate(sorted({w for t in words for w in t}))}
+        known: dict[str, str] = {}
+        words = [[known.setdefault(w, w) for w in WORD.findall(t.lower())] for t in texts]
+        number = {w: i for i, w in enumerate(sorted(known))}
         features = [np.array(self.features(w)) for w in number]
         flat, sizes = np.concatenate([*features, np.zeros(0, int)]), np.array([len(f) for f in features])
         starts = np.cumsum(sizes) - sizes
@@ -245,6 +246,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     rows = [r for r in rows if crc32(str(r.doc_id).encode()) // 3 % 5]
     model = TextCnn().fit([r.text or "" for r in rows], [r.toxic for r in rows])
     seen = docs.sparkSession.createDataFrame([(i,) for i in {r.doc_id for r in rows}], "doc_id long")
+    fitted = Counter((r.lang, r.toxic) for r in rows)
+    del rows
+    give_back()
     others = labels.join(F.broadcast(seen), "doc_id", "left_anti")
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -256,7 +260,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     scored = docs.join(if_small(others), "doc_id").select("text", "lang", F.col("toxic").cast("long")).mapInPandas(
         tidy(scores), "lang string, toxic long, score double"
     )
-    return model, thresholds(scored, Counter((r.lang, r.toxic) for r in rows))
+    return model, thresholds(scored, fitted)
 
 
 def score_toxicity(docs: DataFrame, model: TextCnn, by_lang: dict[str | None, float]) -> DataFrame:

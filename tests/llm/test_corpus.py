@@ -67,6 +67,14 @@ def test_near_copies_with_repeated_ids(spark):
     )
 
 
+def test_many_shared_keys_are_not_sent_to_every_task(spark):
+    for keys, sent in ((1_000, True), (300_000, False)):
+        keyed = spark.range(keys).selectExpr("id AS key", "explode(array(2 * id, 2 * id + 1)) AS node")
+        found = near_copies.neighbours(keyed)
+        assert ("strategy=broadcast" in found._jdf.queryExecution().optimizedPlan().toString()) == sent
+        assert found.count() == found.filter("a = b + 1").count() == keys
+
+
 def test_shuffled_keys_of_near_copies_are_released(spark, monkeypatch):
     name, seen, keep = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", [], near_copies.materialize
     monkeypatch.setattr(near_copies, "materialize", lambda df: seen.append(spark.conf.get(name, "false")) or keep(df))
